@@ -143,8 +143,9 @@ def _prepared_counter(series: DataFrame) -> DataFrame:
     )
     drop = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(F.lit(0.0))
     s = s.withColumn("drop", drop)
+    wu = Window.partitionBy("metric", "series").orderBy("us")
     return s.withColumn(
-        "cum_drop", F.sum("drop").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "cum_drop", F.sum("drop").over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
 
@@ -211,6 +212,28 @@ def irate(series: DataFrame, grid: Grid, range_="300s") -> DataFrame:
     return ex.select("metric", "series", grid.t_col(F.col("k")).alias("t"), v.alias("value"))
 
 
+def _agg_expr(op: str) -> Column:
+    x = F.col("value")
+    nan = F.lit(float("nan"))
+    if op == "sum":
+        return F.sum(x)
+    if op == "avg":
+        return F.avg(x)
+    if op == "max":
+        return F.coalesce(F.max(F.when(~F.isnan(x), x)), F.when(F.count(F.lit(1)) > 0, nan))
+    if op == "min":
+        return F.coalesce(F.min(F.when(~F.isnan(x), x)), F.when(F.count(F.lit(1)) > 0, nan))
+    if op == "count":
+        return F.count(F.lit(1)).cast("double")
+    raise ValueError(f"unknown aggregation {op!r}")
+
+
+def aggregate_many(v: DataFrame, ops, by: list[str] | None = None) -> DataFrame:
+    """Several cross-series aggregations in one grouped pass: ``t, grp, <op>...``."""
+    grp = keep_labels(F.col("series"), list(by or []))
+    return v.withColumn("grp", grp).groupBy("t", "grp").agg(*[_agg_expr(op).alias(op) for op in ops])
+
+
 def aggregate(v: DataFrame, op: str, by: list[str] | None = None) -> DataFrame:
     """Cross-series ``sum``, ``avg``, ``max``, ``min`` or ``count`` at each ``t``.
 
