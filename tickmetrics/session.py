@@ -40,3 +40,12 @@ def new_subdir(root: str, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
     return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession) -> str:
+    """Shared folder for tables a job writes: ``spark.checkpoint.dir`` when set,
+    else a folder under the session's warehouse directory."""
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        return value
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "tickmetrics-work")
