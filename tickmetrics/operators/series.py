@@ -290,24 +290,46 @@ def ieee_divide(a: Column, b: Column) -> Column:
     )
 
 
-def bucket_quantile(buckets: DataFrame, q: float, group_cols: list[str]) -> DataFrame:
-    """Quantile interpolated from cumulative buckets.
+def bucket_arrays(buckets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group, the ``(bound, count)`` pairs sorted numerically (``+Inf`` last).
 
-    ``buckets`` has ``group_cols``, ``le`` (string bound) and ``value``
-    (bucket count or rate).  Per group, the bounds are collected (one small
-    array per group: the handful of ``le`` values), sorted numerically, made
-    monotone and searched with higher-order functions, all JVM-side.
+    One small array per group: the handful of ``le`` values of a histogram.
     """
     bound = F.when(F.col("le").isin("+Inf", "Inf", "inf", "+inf"), F.lit(float("inf"))).otherwise(
         F.col("le").cast("double")
     )
-    g = buckets.withColumn("b", bound).filter(F.col("b").isNotNull()).groupBy(*group_cols).agg(
+    return buckets.withColumn("b", bound).filter(F.col("b").isNotNull()).groupBy(*group_cols).agg(
         F.array_sort(F.collect_list(F.struct(F.col("b").alias("b"), F.col("value").alias("c")))).alias("bk")
     )
-    return g.select(*group_cols, quantile_of_buckets(F.col("bk"), q).alias("value"))
 
 
-def quantile_of_buckets(bk: Column, q: float) -> Column:
+def bucket_quantiles(buckets: DataFrame, qs, group_cols: list[str]) -> DataFrame:
+    """Several quantiles per group from one bucket aggregation: ``group_cols, q, value``."""
+    arr = bucket_arrays(buckets, group_cols)
+    # Monotone counts once per group (running maximum), then every q reads them.
+    mono = F.transform(
+        F.col("bk"),
+        lambda e, i: F.struct(
+            e["b"].alias("b"),
+            F.array_max(F.transform(F.slice(F.col("bk"), 1, i + 1), lambda x: x["c"])).alias("c"),
+        ),
+    )
+    arr = arr.select(*group_cols, mono.alias("bk"))
+    per_q = F.array(*[F.struct(F.lit(float(q)).alias("q"), quantile_of_buckets(F.col("bk"), q, monotone=True).alias("value")) for q in qs])
+    return arr.select(*group_cols, F.explode(per_q).alias("r")).select(*group_cols, "r.q", "r.value")
+
+
+def bucket_quantile(buckets: DataFrame, q: float, group_cols: list[str]) -> DataFrame:
+    """Quantile interpolated from cumulative buckets.
+
+    ``buckets`` has ``group_cols``, ``le`` (string bound) and ``value``
+    (bucket count or rate).  The bounds are sorted numerically, made
+    monotone and searched with higher-order functions, all JVM-side.
+    """
+    return bucket_quantiles(buckets, [q], group_cols).drop("q")
+
+
+def quantile_of_buckets(bk: Column, q: float, monotone: bool = False) -> Column:
     """The interpolated ``q`` quantile of a sorted ``array<struct<b,c>>``."""
     if q < 0:
         return F.lit(float("-inf"))
@@ -315,11 +337,11 @@ def quantile_of_buckets(bk: Column, q: float) -> Column:
         return F.lit(float("inf"))
     n = F.size(bk)
     # Running maximum makes the cumulative counts monotone.
-    mono = F.transform(
+    mono = bk if monotone else F.transform(
         bk,
         lambda e, i: F.struct(
             e["b"].alias("b"),
-            F.aggregate(F.slice(bk, 1, i + 1), F.lit(float("-inf")), lambda acc, x: F.greatest(acc, x["c"])).alias("c"),
+            F.array_max(F.transform(F.slice(bk, 1, i + 1), lambda x: x["c"])).alias("c"),
         ),
     )
     total = F.element_at(mono, -1)["c"]

@@ -110,10 +110,7 @@ def _bucket_quantiles(ctx: Context, histogram, qs, by: list[str], matchers=()) -
     r = ctx.rate(histogram + "_bucket", matchers)
     groups = [label_value(F.col("series"), k).alias(k) for k in by]
     summed = r.groupBy("t", *groups, label_value(F.col("series"), "le").alias("le")).agg(F.sum("value").alias("value"))
-    frames = []
-    for q in qs:
-        frames.append(S.bucket_quantile(summed, q, ["t", *by]).withColumn("q", F.lit(float(q))))
-    out = _union(frames)
+    out = S.bucket_quantiles(summed, qs, ["t", *by])
     for k in by:
         out = out.withColumn(k, F.when(F.col(k) != "", F.col(k)))
     return out.select("t", *by, "q", "value").orderBy("t", *by, "q")
@@ -172,13 +169,19 @@ def probe_latency(spark, root, grid=None) -> DataFrame:
 # --- hosts --------------------------------------------------------------------
 
 def host_cpu(spark, root, job="node", grid=None) -> DataFrame:
-    """100 - 100 * mean idle irate, overall and per CPU."""
+    """100 - 100 * mean idle irate, overall and per CPU.
+
+    Both groupings come from one grouping-sets aggregation over one irate
+    evaluation.
+    """
     r = Context(spark, root, grid).irate("node_cpu_seconds_total", [("mode", "=", "idle"), *_job(job)])
-    overall = r.groupBy("t").agg((100 - 100 * F.avg("value")).alias("value")).select("t", _null().alias("cpu"), "value")
-    per_cpu = r.groupBy("t", label_value(F.col("series"), "cpu").alias("cpu")).agg(
-        (100 - 100 * F.avg("value")).alias("value")
+    r = r.withColumn("cpu", label_value(F.col("series"), "cpu"))
+    out = r.groupingSets([["t"], ["t", "cpu"]], "t", "cpu").agg(
+        (100 - 100 * F.avg("value")).alias("value"), F.grouping("cpu").alias("g")
+    )
+    return out.select("t", F.when(F.col("g") == 1, _null()).otherwise(F.col("cpu")).alias("cpu"), "value").orderBy(
+        "t", F.col("cpu").asc_nulls_first()
     )
-    return overall.unionByName(per_cpu).orderBy("t", F.col("cpu").asc_nulls_first())
 
 
 def host_cpu_by_instance(ctx: Context, job="node") -> DataFrame:
@@ -343,20 +346,27 @@ def proxy_inventory(spark, root, job="proxy", grid=None) -> DataFrame:
 
 
 def request_rate(spark, root, job="proxy", grid=None) -> DataFrame:
-    """Request rate: total, by entry point, by code and per service."""
+    """Request rate: total, by entry point, by code and per service.
+
+    The entry-point groupings share one rate evaluation and one
+    grouping-sets aggregation.
+    """
     ctx = Context(spark, root, grid)
-    ep = ctx.rate("traefik_entrypoint_requests_total", _job(job))
+    ep = ctx.rate("traefik_entrypoint_requests_total", _job(job)).select(
+        "t", lbl("entrypoint").alias("entrypoint"), lbl("code").alias("code"), "value"
+    )
+    sets = ep.groupingSets([["t"], ["t", "entrypoint"], ["t", "code"]], "t", "entrypoint", "code").agg(
+        F.sum("value").alias("value"), F.grouping("entrypoint").alias("ge"), F.grouping("code").alias("gc")
+    )
+    grouping = F.when((F.col("ge") == 1) & (F.col("gc") == 1), F.lit("total")).when(
+        F.col("ge") == 0, F.lit("entrypoint")).otherwise(F.lit("code"))
+    group_value = F.when(F.col("ge") == 0, F.col("entrypoint")).when(F.col("gc") == 0, F.col("code"))
+    ep_rows = sets.select("t", grouping.alias("grouping"), group_value.alias("group_value"), "value")
     svc = ctx.rate("traefik_service_requests_total", _job(job))
-    total = ep.groupBy("t").agg(F.sum("value").alias("value")).select(
-        "t", F.lit("total").alias("grouping"), _null().alias("group_value"), "value"
+    svc_rows = svc.groupBy("t", lbl("service").alias("group_value")).agg(F.sum("value").alias("value")).select(
+        "t", F.lit("service").alias("grouping"), "group_value", "value"
     )
-    frames = [total]
-    for grouping, src in (("entrypoint", ep), ("code", ep), ("service", svc)):
-        frames.append(
-            src.groupBy("t", lbl(grouping).alias("group_value")).agg(F.sum("value").alias("value"))
-            .select("t", F.lit(grouping).alias("grouping"), "group_value", "value")
-        )
-    return _union(frames).orderBy("t", "grouping", "group_value")
+    return ep_rows.unionByName(svc_rows).orderBy("t", "grouping", "group_value")
 
 
 def error_rate(spark, root, job="proxy", grid=None) -> DataFrame:
@@ -366,16 +376,25 @@ def error_rate(spark, root, job="proxy", grid=None) -> DataFrame:
 
 
 def request_latency(spark, root, job="proxy", grid=None) -> DataFrame:
-    """Latency quantiles in ms: p95 overall; p50, p95, p99 per entry point."""
+    """Latency quantiles in ms: p95 overall; p50, p95, p99 per entry point.
+
+    Bucket rates are evaluated once and summed by ``le`` overall and per
+    entry point in one grouping-sets aggregation.
+    """
     ctx = Context(spark, root, grid)
-    h = "traefik_entrypoint_request_duration_seconds"
-    overall = _bucket_quantiles(ctx, h, (0.95,), [], _job(job)).select(
-        "t", _null().alias("entrypoint"), "q", (F.col("value") * 1000).alias("value_ms")
+    r = ctx.rate("traefik_entrypoint_request_duration_seconds_bucket", _job(job)).select(
+        "t", label_value(F.col("series"), "entrypoint").alias("entrypoint"),
+        label_value(F.col("series"), "le").alias("le"), "value",
     )
-    per = _bucket_quantiles(ctx, h, (0.5, 0.95, 0.99), ["entrypoint"], _job(job)).select(
-        "t", "entrypoint", "q", (F.col("value") * 1000).alias("value_ms")
+    summed = r.groupingSets([["t", "le"], ["t", "entrypoint", "le"]], "t", "entrypoint", "le").agg(
+        F.sum("value").alias("value"), F.grouping("entrypoint").alias("overall")
+    ).withColumn("entrypoint", F.when(F.col("overall") == 1, F.lit("*")).otherwise(F.col("entrypoint")))
+    out = S.bucket_quantiles(summed, (0.5, 0.95, 0.99), ["t", "entrypoint"])
+    out = out.filter((F.col("entrypoint") != "*") | (F.col("q") == 0.95))
+    ep = F.when(F.col("entrypoint").isin("*", ""), _null()).otherwise(F.col("entrypoint"))
+    return out.select("t", ep.alias("entrypoint"), "q", (F.col("value") * 1000).alias("value_ms")).orderBy(
+        "t", F.col("entrypoint").asc_nulls_first(), "q"
     )
-    return overall.unionByName(per).orderBy("t", F.col("entrypoint").asc_nulls_first(), "q")
 
 
 # --- market-data collector -------------------------------------------------------
