@@ -88,9 +88,19 @@ def select_series(samples: DataFrame, metric: str | list[str] | None = None, mat
     df = df.withColumn("series", canonical_labels(F.col("labels")))
     for key, op, value in matchers:
         df = df.filter(_matcher(label_value(F.col("series"), key), op, value))
-    # Canonical text already ignores key order, so copies that differ only in
-    # the order of their labels collapse here too.
-    return df.select("metric", "series", "ts", "value", "stale").dropDuplicates(["metric", "series", "ts"])
+    # Copies of a sample are adjacent once a series is ordered by time, so
+    # they are dropped with a window over the series rather than a separate
+    # shuffle: the evaluation windows that follow reuse this partitioning.
+    # Canonical text ignores key order, so copies differing only in the
+    # order of their labels collapse too.
+    w = Window.partitionBy("metric", "series").orderBy("ts")
+    prev = F.lag("ts").over(w)
+    return (
+        df.select("metric", "series", "ts", "value", "stale")
+        .withColumn("_prev_ts", prev)
+        .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
+        .drop("_prev_ts")
+    )
 
 
 def _with_neighbours(series: DataFrame) -> DataFrame:
