@@ -191,36 +191,32 @@ ACCESS_LINE = T.StructType([
     T.StructField("entryPointName", T.StringType()),
     T.StructField("RouterName", T.StringType()),
     T.StructField("ServiceName", T.StringType()),
-    T.StructField("DownstreamStatus", T.StringType()),
-    T.StructField("Duration", T.StringType()),
+    T.StructField("DownstreamStatus", T.IntegerType()),
+    T.StructField("Duration", T.LongType()),
     T.StructField("RequestMethod", T.StringType()),
     T.StructField("RequestPath", T.StringType()),
     T.StructField("RequestHost", T.StringType()),
 ])
 
-_INTEGER = r"^-?[0-9]+$"
-
-
 def access_requests(raw: DataFrame):
     """Access-log lines to ``(requests, quarantine)``.
 
-    Numbers are read as JSON text first and accepted only when they are
-    integers, so ``"200"`` or ``12.5`` do not pass as a status or duration.
+    The status and duration are declared integers in the JSON schema, so a
+    quoted ``"200"`` or a fractional duration does not parse and the line is
+    quarantined.
     """
     j = F.from_json(F.col("line"), ACCESS_LINE)
     df = raw.select("file", "line_no", "line", j.alias("j"))
     start = parse_rfc3339(F.col("j.StartUTC"))
-    status_ok = F.col("j.DownstreamStatus").rlike(_INTEGER)
-    dur_ok = F.col("j.Duration").rlike(_INTEGER)
     is_object = F.trim("line").startswith("{")
-    valid = is_object & start.isNotNull() & F.coalesce(status_ok, F.lit(False)) & F.coalesce(dur_ok, F.lit(False))
-    df = df.withColumn("valid", valid)
+    valid = is_object & start.isNotNull() & F.col("j.DownstreamStatus").isNotNull() & F.col("j.Duration").isNotNull()
+    df = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
     requests = df.filter("valid").select(
         "file", "line_no", start.alias("start"),
         F.col("j.entryPointName").alias("entrypoint"), F.col("j.RouterName").alias("router"),
-        F.col("j.ServiceName").alias("service"), F.col("j.DownstreamStatus").cast("int").alias("status"),
-        (F.col("j.Duration").cast("long") / F.lit(1e9)).alias("duration_s"),
-        F.col("j.Duration").cast("long").alias("duration_ns"),
+        F.col("j.ServiceName").alias("service"), F.col("j.DownstreamStatus").alias("status"),
+        (F.col("j.Duration") / F.lit(1e9)).alias("duration_s"),
+        F.col("j.Duration").alias("duration_ns"),
         F.col("j.RequestMethod").alias("method"), F.col("j.RequestPath").alias("path"),
         F.col("j.RequestHost").alias("host"),
     )
