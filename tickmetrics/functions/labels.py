@@ -62,8 +62,22 @@ def format_labels(labels: Column) -> Column:
 
 
 def canonical_labels(text: Column) -> Column:
-    """Stored label text to the canonical series identity text."""
-    return format_labels(parse_labels(text))
+    """Stored label text to the canonical series identity text.
+
+    Works on the escaped values directly (the stored escaping is the
+    canonical one), so no map is built: pairs are sorted by key and position,
+    the last pair of a repeated key is kept and empty values are dropped.
+    """
+    keys = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 1)
+    vals = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 2)
+    pairs = F.array_sort(
+        F.transform(F.arrays_zip(keys.alias("k"), vals.alias("v")),
+                    lambda e, i: F.struct(e["k"].alias("k"), i.alias("i"), e["v"].alias("v")))
+    )
+    last = F.filter(pairs, lambda e, i: (i == F.size(pairs) - 1) | (F.element_at(pairs, i + 2)["k"] != e["k"]))
+    kept = F.filter(last, lambda e: e["v"] != "")
+    parts = F.transform(kept, lambda e: F.concat(e["k"], F.lit('="'), e["v"], F.lit('"')))
+    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
 
 
 def label_value(canonical: Column, key: str) -> Column:

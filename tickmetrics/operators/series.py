@@ -85,9 +85,11 @@ def select_series(samples: DataFrame, metric: str | list[str] | None = None, mat
     if metric is not None:
         names = [metric] if isinstance(metric, str) else list(metric)
         df = df.filter(F.col("metric") == names[0]) if len(names) == 1 else df.filter(F.col("metric").isin(names))
-    df = df.withColumn("series", canonical_labels(F.col("labels")))
+    # Matchers read the stored label text (a regex lookup, order-free), so
+    # they run before, and instead of, canonicalising rows they reject.
     for key, op, value in matchers:
-        df = df.filter(_matcher(label_value(F.col("series"), key), op, value))
+        df = df.filter(_matcher(label_value(F.col("labels"), key), op, value))
+    df = df.withColumn("series", canonical_labels(F.col("labels")))
     # Copies of a sample are adjacent once a series is ordered by time, so
     # they are dropped with a window over the series rather than a separate
     # shuffle: the evaluation windows that follow reuse this partitioning.

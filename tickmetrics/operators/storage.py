@@ -71,8 +71,10 @@ def store_samples(samples: DataFrame, table: str) -> DataFrame:
         merged = batch
     # Reading and overwriting the same partitions needs the lineage cut first.
     merged = merged.checkpoint(eager=True)
+    # No shuffle by day (that would put a whole day in one task): each task
+    # writes its own rows, sorted so it opens one file per day it holds.
     (
-        merged.repartition("day").sortWithinPartitions("metric", "labels", "ts")
+        merged.sortWithinPartitions("day", "metric", "labels", "ts")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(table)
     )

@@ -51,7 +51,7 @@ def load_market_table(spark: SparkSession, root: str, name: str, out: str) -> Da
     flagged = one.withColumn("bad", bad).withColumn("reason", reason).checkpoint(eager=True)
     cols = [f.name for f in SCHEMAS[name].fields]
     clean = flagged.filter(~F.col("bad")).select(*cols).withColumn("day", utc_day(F.col(ts)))
-    clean.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(f"{out}/{name}")
+    clean.sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day").parquet(f"{out}/{name}")
     flagged.filter("bad").select(*cols, "reason").write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
     return flagged.agg(
         F.sum("n").alias("rows_in"),

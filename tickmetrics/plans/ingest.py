@@ -32,9 +32,11 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def _write_by_day(df: DataFrame, ts: str, path: str) -> None:
+    """Write partitioned by UTC day; tasks sort by day instead of shuffling
+    by it, so a busy day is still written by many tasks."""
     (
         df.withColumn("day", ST.utc_day(F.col(ts)))
-        .repartition("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+        .sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day").parquet(path)
     )
 
 
