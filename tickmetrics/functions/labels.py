@@ -14,7 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One label pair: a name, then a double-quoted value with backslash escapes.
-PAIR_PATTERN = r'([A-Za-z_][A-Za-z0-9_]*)\s*=\s*"((?:[^"\\]|\\.)*)"'
+# The value is written as an unrolled loop with possessive quantifiers, which
+# matches the same text as ``(?:[^"\\]|\\.)*`` without per-character
+# backtracking state in the JVM regex engine.
+PAIR_PATTERN = r'([A-Za-z_][A-Za-z0-9_]*)\s*=\s*"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+
+_PAIR_TYPE = "array<struct<k:string,i:int,v:string>>"
 
 _NUL = "\u0000"
 
@@ -34,24 +39,38 @@ def escape(value: Column) -> Column:
     return F.replace(v, F.lit("\n"), F.lit("\\n"))
 
 
+def _sorted_pairs(text: Column) -> Column:
+    """The ``k="v"`` pairs of label text as ``struct<k, i, v>`` sorted by key,
+    then by position ``i``; values keep their escapes."""
+    keys = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 1)
+    vals = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 2)
+    return F.array_sort(
+        F.transform(F.arrays_zip(keys.alias("k"), vals.alias("v")),
+                    lambda e, i: F.struct(e["k"].alias("k"), i.alias("i"), e["v"].alias("v")))
+    )
+
+
+def _last_per_key(pairs: Column) -> Column:
+    """Of pairs sorted by key then position, the last pair of each key.
+
+    One fold over the array; the lambda refers only to its own arguments, so
+    the (regex and sort) input is evaluated once per row.
+    """
+    def step(acc, e):
+        same_key = (F.size(acc) > 0) & (F.element_at(acc, -1)["k"] == e["k"])
+        head = F.when(same_key, F.slice(acc, 1, F.size(acc) - 1)).otherwise(acc)
+        return F.concat(head, F.array(e))
+
+    return F.aggregate(pairs, F.array().cast(_PAIR_TYPE), step)
+
+
 def parse_labels(text: Column) -> Column:
     """Label text to ``map<string,string>`` with unescaped values.
 
     A key given twice keeps its last value.
     """
-    keys = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 1)
-    raw_vals = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 2)
-    vals = F.transform(raw_vals, unescape)
-    entries = F.arrays_zip(keys.alias("k"), vals.alias("v"))
-    return F.map_from_entries(
-        F.transform(
-            F.filter(
-                F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), e["v"].alias("v"), i.alias("i"))),
-                lambda e: F.size(F.filter(entries, lambda o, j: (o["k"] == e["k"]) & (j > e["i"]))) == 0,
-            ),
-            lambda e: F.struct(e["k"], e["v"]),
-        )
-    )
+    last = _last_per_key(_sorted_pairs(text))
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(e["k"], unescape(e["v"]))))
 
 
 def format_labels(labels: Column) -> Column:
@@ -68,14 +87,7 @@ def canonical_labels(text: Column) -> Column:
     canonical one), so no map is built: pairs are sorted by key and position,
     the last pair of a repeated key is kept and empty values are dropped.
     """
-    keys = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 1)
-    vals = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 2)
-    pairs = F.array_sort(
-        F.transform(F.arrays_zip(keys.alias("k"), vals.alias("v")),
-                    lambda e, i: F.struct(e["k"].alias("k"), i.alias("i"), e["v"].alias("v")))
-    )
-    last = F.filter(pairs, lambda e, i: (i == F.size(pairs) - 1) | (F.element_at(pairs, i + 2)["k"] != e["k"]))
-    kept = F.filter(last, lambda e: e["v"] != "")
+    kept = F.filter(_last_per_key(_sorted_pairs(text)), lambda e: e["v"] != "")
     parts = F.transform(kept, lambda e: F.concat(e["k"], F.lit('="'), e["v"], F.lit('"')))
     return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
 
