@@ -70,6 +70,22 @@ def test_label_order_and_empty_values_are_one_series(spark):
     assert got == ['{a="1",b="2"}', '{a="q\\"x",b="2"}']
 
 
+@pytest.mark.parametrize("limit", [64 * 1024 * 1024, -1])
+def test_label_dictionary_equals_row_by_row(spark, monkeypatch, limit):
+    """The dictionary join (broadcast or shuffled) gives every row the same
+    canonical text as canonicalising that row alone, repeated keys and all."""
+    from tickmetrics.functions import labels as L
+
+    monkeypatch.setattr(L, "DICTIONARY_BROADCAST_BYTES", limit)
+    # Made-up label sets: repeated keys, empty values, escapes and key order.
+    texts = ['{b="2",a="1"}', '{a="1",a="3"}', '{}', '{x=""}', '{a="q\\\\",b="\\"x"}', '{b="2",a="1"}']
+    rows = [("m", t, EPOCH + dt.timedelta(seconds=i), float(i), False) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, SCHEMAS["samples"])
+    got = sorted((r["ts"], r["series"]) for r in L.canonical_label_column(df, "labels", "series").collect())
+    want = sorted((r["ts"], r["c"]) for r in df.select("ts", L.canonical_labels(F.col("labels")).alias("c")).collect())
+    assert got == want and len(got) == len(texts)
+
+
 def test_bucket_quantile_example(spark):
     rows = [("t", le, c) for le, c in [("0.1", 50.0), ("0.3", 80.0), ("1.2", 96.0), ("5.0", 99.0), ("+Inf", 100.0)]]
     df = spark.createDataFrame(rows, "g string, le string, value double")

@@ -10,7 +10,7 @@ which a map column cannot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One label pair: a name, then a double-quoted value with backslash escapes.
@@ -120,3 +120,35 @@ def drop_labels(canonical: Column, keys: list[str]) -> Column:
     """Canonical text without ``keys``."""
     m = parse_labels(canonical)
     return format_labels(F.map_filter(m, lambda k, v: ~k.isin(list(keys))))
+
+
+# Largest canonical-label dictionary (text bytes) that is broadcast to every
+# task; a larger one is joined with a shuffle instead.
+DICTIONARY_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def canonical_label_column(df: DataFrame, text: str = "labels", out: str = "series") -> DataFrame:
+    """``df`` with ``out`` holding the canonical form of the label text in ``text``.
+
+    Canonicalising (two regex passes, a sort and a fold per row) is done once
+    per distinct label text rather than once per row: a table of samples
+    holds many rows per series and few distinct texts.  The dictionary of
+    distinct texts is built with a map-side partial aggregation, cut from its
+    lineage into the shared checkpoint folder and measured; it is broadcast
+    when its text fits :data:`DICTIONARY_BROADCAST_BYTES`, else joined with a
+    shuffle (adaptive execution splits a hot text's partition).  ``text``
+    is replaced by ``out`` when the names differ.
+    """
+    from tickmetrics.session import cut_lineage
+
+    texts = df.select(F.col(text).alias("_text")).distinct()
+    dictionary = cut_lineage(texts.select("_text", canonical_labels(F.col("_text")).alias("_canon")))
+    size = dictionary.agg(
+        F.coalesce(F.sum(F.length("_text") + F.length("_canon")), F.lit(0)).alias("bytes")
+    ).first()["bytes"]
+    side = F.broadcast(dictionary) if size <= DICTIONARY_BROADCAST_BYTES else dictionary
+    joined = df.join(side, df[text].eqNullSafe(side["_text"]), "left")
+    cols = [F.col("_canon").alias(out) if c == text else F.col(c) for c in df.columns]
+    if out != text:
+        cols = [c for c, name in zip(cols, df.columns) if name != text] + [F.col("_canon").alias(out)]
+    return joined.select(*cols)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmetrics.functions.labels import canonical_labels, keep_labels, label_value, parse_labels
+from tickmetrics.functions.labels import canonical_label_column, keep_labels, label_value, parse_labels
 from tickmetrics.functions.timefns import ceil_div, floor_div, to_micros
 
 
@@ -89,7 +89,7 @@ def select_series(samples: DataFrame, metric: str | list[str] | None = None, mat
     # they run before, and instead of, canonicalising rows they reject.
     for key, op, value in matchers:
         df = df.filter(_matcher(label_value(F.col("labels"), key), op, value))
-    df = df.withColumn("series", canonical_labels(F.col("labels")))
+    df = canonical_label_column(df.select("metric", "labels", "ts", "value", "stale"), "labels", "series")
     # Copies of a sample are adjacent once a series is ordered by time, so
     # they are dropped with a window over the series rather than a separate
     # shuffle: the evaluation windows that follow reuse this partitioning.

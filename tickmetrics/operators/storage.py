@@ -15,9 +15,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.functions.labels import canonical_labels, format_labels, parse_labels
+from tickmetrics.functions.labels import canonical_label_column, format_labels, parse_labels
 from tickmetrics.functions.timefns import to_micros, to_timestamp_literal
 from tickmetrics.operators.ingest import merge_missing
+from tickmetrics.session import cut_lineage
 
 US_PER_DAY = 86_400_000_000
 SAMPLE_COLUMNS = ["metric", "labels", "ts", "value", "stale"]
@@ -43,7 +44,7 @@ def one_per_series_ts(samples: DataFrame) -> DataFrame:
 
 def normalise_samples(samples: DataFrame) -> DataFrame:
     """Canonical label text, one row per series and ts, with its UTC day."""
-    canon = samples.select("metric", canonical_labels(F.col("labels")).alias("labels"), "ts", "value", "stale")
+    canon = canonical_label_column(samples.select(*SAMPLE_COLUMNS), "labels", "labels")
     return one_per_series_ts(canon).withColumn("day", utc_day(F.col("ts")))
 
 
@@ -70,7 +71,7 @@ def store_samples(samples: DataFrame, table: str) -> DataFrame:
     else:
         merged = batch
     # Reading and overwriting the same partitions needs the lineage cut first.
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     # No shuffle by day (that would put a whole day in one task): each task
     # writes its own rows, sorted so it opens one file per day it holds.
     (

@@ -12,7 +12,7 @@ from tickmetrics.functions.timefns import to_timestamp_literal
 from tickmetrics.operators import market as M
 from tickmetrics.operators.storage import utc_day
 from tickmetrics.plans import market as plans
-from tickmetrics.session import new_subdir, work_dir
+from tickmetrics.session import cut_lineage, new_subdir, work_dir
 from tickmetrics.sources.tables import SCHEMAS, read_table
 
 # Per market table: time column, identity columns (None = whole row, [] =
@@ -48,7 +48,7 @@ def load_market_table(spark: SparkSession, root: str, name: str, out: str) -> Da
     one = _one_per_key(read_table(spark, root, name), keys)
     bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required], F.lit(False))
     reason = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(f"{c} is NULL")) for c in required]) if required else F.lit("")
-    flagged = one.withColumn("bad", bad).withColumn("reason", reason).checkpoint(eager=True)
+    flagged = cut_lineage(one.withColumn("bad", bad).withColumn("reason", reason))
     cols = [f.name for f in SCHEMAS[name].fields]
     clean = flagged.filter(~F.col("bad")).select(*cols).withColumn("day", utc_day(F.col(ts)))
     clean.sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day").parquet(f"{out}/{name}")

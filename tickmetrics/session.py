@@ -38,7 +38,15 @@ def new_subdir(root: str, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
+    """Reliable checkpoint into the shared checkpoint folder (survives lost executors).
+
+    The folder is the context's checkpoint folder, else ``spark.checkpoint.dir``,
+    else a folder under the shared work folder of :func:`work_dir`.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(work_dir(spark), "checkpoints"))
     return df.checkpoint(eager=True)
 
 
