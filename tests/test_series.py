@@ -119,13 +119,16 @@ def _brute_rate(pts, t, rng):
     return delta * (span + head + tail) / span / rng
 
 
+@pytest.mark.parametrize("chunk_us", [S.SERIES_CHUNK_US, 7_000_000])
 @pytest.mark.parametrize("metric", ["events_total", "traefik_entrypoint_requests_total"])
-def test_rate_matches_brute_force(spark, metric):
+def test_rate_matches_brute_force(spark, monkeypatch, metric, chunk_us):
+    # Narrow chunks put many chunk edges inside every range.
+    monkeypatch.setattr(S, "SERIES_CHUNK_US", chunk_us)
     root = data_dir("sf0.01")
     samples = read_table(spark, root, "samples")
     grid = S.default_grid(samples)
     got = {(r["series"], r["t"].replace(tzinfo=None)): r["value"]
-           for r in S.rate(S.select_series(samples, metric), grid, "300s").collect()}
+           for r in S.rate(S.series_rows(samples, metric), grid, "300s").collect()}
     pdf = S.select_series(samples, metric).filter(~F.col("stale")).withColumn("us", F.unix_micros("ts")).toPandas()
     # Seconds relative to the grid start keep the brute force exact enough.
     pdf["sec"] = (pdf["us"] - grid.start_us) / 1e6
@@ -143,12 +146,14 @@ def test_rate_matches_brute_force(spark, metric):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
 
 
-def test_instant_matches_brute_force(spark):
+@pytest.mark.parametrize("chunk_us", [S.SERIES_CHUNK_US, 7_000_000])
+def test_instant_matches_brute_force(spark, monkeypatch, chunk_us):
+    monkeypatch.setattr(S, "SERIES_CHUNK_US", chunk_us)
     root = data_dir("sf0.01")
     samples = read_table(spark, root, "samples")
     grid = S.default_grid(samples)
     got = {(r["series"], r["t"].replace(tzinfo=None)): r["value"]
-           for r in S.instant(S.select_series(samples, "up"), grid, "300s").collect()}
+           for r in S.instant(S.series_rows(samples, "up"), grid, "300s").collect()}
     pdf = S.select_series(samples, "up").toPandas()
     pdf["sec"] = pdf["ts"].map(lambda x: x.timestamp())
     want = {}

@@ -133,22 +133,20 @@ def canonical_label_column(df: DataFrame, text: str = "labels", out: str = "seri
     Canonicalising (two regex passes, a sort and a fold per row) is done once
     per distinct label text rather than once per row: a table of samples
     holds many rows per series and few distinct texts.  The dictionary of
-    distinct texts is built with a map-side partial aggregation, cut from its
-    lineage into the shared checkpoint folder and measured; it is broadcast
-    when its text fits :data:`DICTIONARY_BROADCAST_BYTES`, else joined with a
-    shuffle (adaptive execution splits a hot text's partition).  ``text``
-    is replaced by ``out`` when the names differ.
+    distinct texts is built with a map-side partial aggregation.  One small
+    job measures it first; it is broadcast when its text (raw plus canonical,
+    at most twice the raw length) fits :data:`DICTIONARY_BROADCAST_BYTES`,
+    else joined with a shuffle (adaptive execution splits a hot text's
+    partition).  ``text`` is replaced by ``out`` when the names are equal,
+    else dropped and ``out`` appended.
     """
-    from tickmetrics.session import cut_lineage
-
     texts = df.select(F.col(text).alias("_text")).distinct()
-    dictionary = cut_lineage(texts.select("_text", canonical_labels(F.col("_text")).alias("_canon")))
-    size = dictionary.agg(
-        F.coalesce(F.sum(F.length("_text") + F.length("_canon")), F.lit(0)).alias("bytes")
-    ).first()["bytes"]
-    side = F.broadcast(dictionary) if size <= DICTIONARY_BROADCAST_BYTES else dictionary
+    raw_bytes = texts.agg(F.coalesce(F.sum(F.length("_text")), F.lit(0)).alias("n")).first()["n"]
+    dictionary = texts.select("_text", canonical_labels(F.col("_text")).alias("_canon"))
+    side = F.broadcast(dictionary) if 2 * raw_bytes <= DICTIONARY_BROADCAST_BYTES else dictionary
     joined = df.join(side, df[text].eqNullSafe(side["_text"]), "left")
-    cols = [F.col("_canon").alias(out) if c == text else F.col(c) for c in df.columns]
-    if out != text:
-        cols = [c for c, name in zip(cols, df.columns) if name != text] + [F.col("_canon").alias(out)]
+    if out == text:
+        cols = [F.col("_canon").alias(out) if c == text else F.col(c) for c in df.columns]
+    else:
+        cols = [F.col(c) for c in df.columns if c != text] + [F.col("_canon").alias(out)]
     return joined.select(*cols)

@@ -10,10 +10,12 @@ of ``range/step`` rows per sample), each sample is expanded only to the grid
 times at which it is the *last* sample (``[ts, next_ts)``) or the *first*
 sample (``(prev_ts + range, ts + range]``) of the trailing range.  With
 samples about one step apart that is roughly one row per sample and role; the
-neighbours come from ``lag``/``lead`` over each series in time order, and a
-running sum of counter-reset drops turns the reset correction of any range
-into the difference of two running sums.  One shuffle (``groupBy`` on series
-and grid time) brings the two ends of each range together.
+neighbours come from ``lag``/``lead`` in time order, and a running sum of
+counter-reset drops turns the reset correction of any range into the
+difference of two running sums.  The windows are partitioned by series and
+time chunk (with a halo of one look-back copied from the previous chunk), so
+a long or busy series is spread over many tasks.  One shuffle (``groupBy``
+on series and grid time) brings the two ends of each range together.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ from pyspark.sql import functions as F
 
 from tickmetrics.functions.labels import canonical_label_column, keep_labels, label_value, parse_labels
 from tickmetrics.functions.timefns import ceil_div, floor_div, to_micros
+from tickmetrics.operators.sequence import time_chunk
+
+# Width of the time chunks that split each series' windows over tasks.
+SERIES_CHUNK_US = 3_600_000_000
 
 
 @dataclass(frozen=True)
@@ -72,14 +78,15 @@ def _matcher(col: Column, op: str, value: str) -> Column:
     raise ValueError(f"unknown matcher {op!r}")
 
 
-def select_series(samples: DataFrame, metric: str | list[str] | None = None, matchers=()) -> DataFrame:
+def series_rows(samples: DataFrame, metric: str | list[str] | None = None, matchers=()) -> DataFrame:
     """Samples of ``metric`` whose labels satisfy ``matchers``, with series identity.
 
     ``matchers`` are ``(label, op, value)`` with op ``=``, ``!=``, ``=~``,
     ``!~``; regexes are anchored, a missing label equals ``""``.  The metric
     test is an equality (or IN) on a plain column, pushed into the scan.
-    Adds ``series`` (canonical label text), drops rows repeating a series and
-    ts, and keeps ``metric, series, ts, value, stale``.
+    Output ``metric, series, ts, value, stale``, where ``series`` is the
+    canonical label text; copies of a sample are still present (the
+    evaluations drop them inside their own windows).
     """
     df = samples
     if metric is not None:
@@ -89,32 +96,56 @@ def select_series(samples: DataFrame, metric: str | list[str] | None = None, mat
     # they run before, and instead of, canonicalising rows they reject.
     for key, op, value in matchers:
         df = df.filter(_matcher(label_value(F.col("labels"), key), op, value))
-    df = canonical_label_column(df.select("metric", "labels", "ts", "value", "stale"), "labels", "series")
-    # Copies of a sample are adjacent once a series is ordered by time, so
-    # they are dropped with a window over the series rather than a separate
-    # shuffle: the evaluation windows that follow reuse this partitioning.
-    # Canonical text ignores key order, so copies differing only in the
-    # order of their labels collapse too.
-    w = Window.partitionBy("metric", "series").orderBy("ts")
+    return canonical_label_column(df.select("metric", "labels", "ts", "value", "stale"), "labels", "series")
+
+
+def _drop_copies(rows: DataFrame, w: Window) -> DataFrame:
+    """Keep one row per ``ts`` in each window partition.  Copies of a sample
+    are adjacent in time order; canonical text ignores key order, so copies
+    differing only in the order of their labels collapse too."""
     prev = F.lag("ts").over(w)
-    return (
-        df.select("metric", "series", "ts", "value", "stale")
-        .withColumn("_prev_ts", prev)
-        .filter(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
-        .drop("_prev_ts")
-    )
+    return rows.withColumn("_prev_ts", prev).filter(
+        F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts"))
+    ).drop("_prev_ts")
 
 
-def _with_neighbours(series: DataFrame) -> DataFrame:
-    w = Window.partitionBy("metric", "series").orderBy("ts")
+def select_series(samples: DataFrame, metric: str | list[str] | None = None, matchers=()) -> DataFrame:
+    """:func:`series_rows` with copies dropped: one row per series and ts.
+
+    The window is split by hour as well as series (copies share a ts, so
+    they share an hour), so a long or busy series is spread over many tasks.
+    """
+    rows = series_rows(samples, metric, matchers).withColumn("_hour", time_chunk(F.col("ts"), SERIES_CHUNK_US))
+    w = Window.partitionBy("metric", "series", "_hour").orderBy("ts")
+    return _drop_copies(rows, w).drop("_hour")
+
+
+def _in_chunks(rows: DataFrame, halo_us: int) -> tuple[DataFrame, Window, int]:
+    """Rows spread over ``(series, chunk)`` window partitions, copies dropped.
+
+    A grid time in chunk ``c`` looks back at most ``halo_us``, so it needs
+    only the samples in ``[start(c) - halo, end(c))``.  Each sample goes to
+    its own chunk and, when it lies within ``halo_us`` of the next chunk's
+    start, to that chunk too; a chunk is at least ``halo_us`` wide, so that
+    is at most one copy.  Every partition then evaluates the grid times of
+    its own chunk alone, with no join between chunks, and a series of any
+    length is spread over many tasks.  Returns the rows (with ``us`` and
+    ``chunk``), their window and the chunk width.
+    """
+    width = max(SERIES_CHUNK_US, halo_us)
     us = F.unix_micros("ts")
-    return series.select(
-        "metric", "series", "ts", "value", "stale",
-        us.alias("us"),
-        F.lag(us).over(w).alias("prev_us"),
-        F.lead(us).over(w).alias("next_us"),
-        F.lag("value").over(w).alias("prev_value"),
-    )
+    own = F.floor(us / F.lit(width)).cast("long")
+    nxt = F.floor((us + F.lit(halo_us)) / F.lit(width)).cast("long")
+    chunks = F.when(nxt != own, F.array(own, nxt)).otherwise(F.array(own))
+    spread = rows.select("metric", "series", "ts", "value", "stale", us.alias("us"), F.explode(chunks).alias("chunk"))
+    w = Window.partitionBy("metric", "series", "chunk").orderBy("ts")
+    return _drop_copies(spread, w), w, width
+
+
+def _chunk_ks(grid: Grid, lo_us: Column, hi_us: Column, width: int) -> Column:
+    """:func:`_grid_ks` limited to the grid times inside the row's chunk."""
+    c0 = F.col("chunk") * F.lit(width)
+    return _grid_ks(grid, F.greatest(lo_us, c0), F.least(hi_us, c0 + F.lit(width - 1)))
 
 
 def _grid_ks(grid: Grid, lo_us: Column, hi_us: Column) -> Column:
@@ -127,38 +158,38 @@ def _grid_ks(grid: Grid, lo_us: Column, hi_us: Column) -> Column:
 def instant(series: DataFrame, grid: Grid, lookback="300s") -> DataFrame:
     """Each series' latest sample in ``[t - lookback, t]`` at every grid time.
 
-    A stale latest sample (or none) gives no row.  Output: ``metric, series,
-    t, value``.
+    ``series`` holds ``metric, series, ts, value, stale`` rows (copies
+    allowed).  A stale latest sample (or none) gives no row.  Output:
+    ``metric, series, t, value``.
     """
     lb = to_micros(lookback)
-    s = _with_neighbours(series)
+    s, w, width = _in_chunks(series, lb)
+    s = s.withColumn("next_us", F.lead("us").over(w))
     hi = F.least(F.col("us") + F.lit(lb), F.coalesce(F.col("next_us") - F.lit(1), F.col("us") + F.lit(lb)))
     return (
-        s.select("metric", "series", "value", "stale", F.explode(_grid_ks(grid, F.col("us"), hi)).alias("k"))
+        s.select("metric", "series", "value", "stale", F.explode(_chunk_ks(grid, F.col("us"), hi, width)).alias("k"))
         .filter(~F.col("stale"))
         .select("metric", "series", grid.t_col(F.col("k")).alias("t"), "value")
     )
 
 
-def _prepared_counter(series: DataFrame) -> DataFrame:
-    """Non-stale samples with neighbours, reset drop and running drop sum."""
-    live = series.filter(~F.col("stale"))
-    w = Window.partitionBy("metric", "series").orderBy("ts")
-    us = F.unix_micros("ts")
+def _prepared_counter(series: DataFrame, range_us: int) -> tuple[DataFrame, int]:
+    """Non-stale samples in their chunks with neighbours, a row index, the
+    reset drop and the running drop sum (all within the chunk partition, so
+    differences inside one range are exact)."""
+    s, w, width = _in_chunks(series, range_us)
+    live = s.filter(~F.col("stale"))
     s = live.select(
-        "metric", "series", "value",
-        us.alias("us"),
-        F.lag(us).over(w).alias("prev_us"),
-        F.lead(us).over(w).alias("next_us"),
+        "metric", "series", "chunk", "ts", "value", "us",
+        F.lag("us").over(w).alias("prev_us"),
+        F.lead("us").over(w).alias("next_us"),
         F.lag("value").over(w).alias("prev_value"),
         F.row_number().over(w).alias("idx"),
     )
     drop = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(F.lit(0.0))
     s = s.withColumn("drop", drop)
-    wu = Window.partitionBy("metric", "series").orderBy("us")
-    return s.withColumn(
-        "cum_drop", F.sum("drop").over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return s.withColumn("cum_drop", F.sum("drop").over(running)), width
 
 
 def rate(series: DataFrame, grid: Grid, range_="300s") -> DataFrame:
@@ -168,17 +199,18 @@ def rate(series: DataFrame, grid: Grid, range_="300s") -> DataFrame:
     the range edges, never below zero.  Output: ``metric, series, t, value``.
     """
     r = to_micros(range_)
-    s = _prepared_counter(series)
+    s, width = _prepared_counter(series, r)
     # Grid times where this sample is the last one in the trailing range.
     last_hi = F.least(F.col("us") + F.lit(r), F.coalesce(F.col("next_us") - F.lit(1), F.col("us") + F.lit(r)))
-    last_ks = _grid_ks(grid, F.col("us"), last_hi)
+    last_ks = _chunk_ks(grid, F.col("us"), last_hi, width)
     # Grid times where this sample is the first one in the trailing range.
     first_lo = F.greatest(F.col("us"), F.coalesce(F.col("prev_us") + F.lit(r + 1), F.col("us")))
-    first_ks = _grid_ks(grid, first_lo, F.col("us") + F.lit(r))
+    first_ks = _chunk_ks(grid, first_lo, F.col("us") + F.lit(r), width)
     tagged = F.concat(
         F.transform(last_ks, lambda k: F.struct(k.alias("k"), F.lit(True).alias("is_last"))),
         F.transform(first_ks, lambda k: F.struct(k.alias("k"), F.lit(False).alias("is_last"))),
     )
+    # A grid time belongs to one chunk, so its two ends meet in one group.
     ends = s.select("metric", "series", "us", "value", "idx", "cum_drop", F.explode(tagged).alias("e")).select(
         "metric", "series", "us", "value", "idx", "cum_drop", F.col("e.k").alias("k"), F.col("e.is_last").alias("is_last"),
     )
@@ -211,13 +243,13 @@ def rate(series: DataFrame, grid: Grid, range_="300s") -> DataFrame:
 def irate(series: DataFrame, grid: Grid, range_="300s") -> DataFrame:
     """Per-second growth between the last two samples in ``[t - range, t]``."""
     r = to_micros(range_)
-    s = _prepared_counter(series)
+    s, width = _prepared_counter(series, r)
     hi = F.least(F.col("us") + F.lit(r), F.coalesce(F.col("next_us") - F.lit(1), F.col("us") + F.lit(r)))
     # The previous sample must be in the range too: t <= prev_us + range.
     hi = F.least(hi, F.col("prev_us") + F.lit(r))
     ex = s.filter(F.col("prev_us").isNotNull()).select(
         "metric", "series", "us", "value", "prev_us", "prev_value",
-        F.explode(_grid_ks(grid, F.col("us"), hi)).alias("k"),
+        F.explode(_chunk_ks(grid, F.col("us"), hi, width)).alias("k"),
     )
     dt = (F.col("us") - F.col("prev_us")) / F.lit(1e6)
     v = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(F.col("value") - F.col("prev_value")) / dt

@@ -31,14 +31,19 @@ class Context:
     def select(self, metric, matchers=()) -> DataFrame:
         return S.select_series(self.samples, metric, matchers)
 
+    def rows(self, metric, matchers=()) -> DataFrame:
+        """Selected rows with copies still present: the evaluations drop
+        them inside their own windows, which saves a shuffle."""
+        return S.series_rows(self.samples, metric, matchers)
+
     def instant(self, metric, matchers=(), lookback="300s") -> DataFrame:
-        return S.instant(self.select(metric, matchers), self.grid, lookback)
+        return S.instant(self.rows(metric, matchers), self.grid, lookback)
 
     def rate(self, metric, matchers=(), range_="300s") -> DataFrame:
-        return S.rate(self.select(metric, matchers), self.grid, range_)
+        return S.rate(self.rows(metric, matchers), self.grid, range_)
 
     def irate(self, metric, matchers=(), range_="300s") -> DataFrame:
-        return S.irate(self.select(metric, matchers), self.grid, range_)
+        return S.irate(self.rows(metric, matchers), self.grid, range_)
 
 
 def lbl(key: str) -> Column:
