@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import time_bucket
+from tickmetrics.operators.sequence import ordered_neighbours, time_chunk
 
 SIDE_BUY = "buy"
 SIDE_SELL = "sell"
 
+# Width of the time chunks that split per-symbol ordered windows over tasks.
+FLOW_CHUNK_US = 3_600_000_000
+
 
 def _order_key(ts: str = "timestamp", tie: str = "trade_id") -> Column:
     """Event-time order of trades with the exchange id breaking timestamp ties."""
@@ -389,11 +393,17 @@ def compare_strategies(trades: DataFrame) -> DataFrame:
 def side_flows(trades: DataFrame) -> DataFrame:
     """Counts and volume of consecutive side transitions per symbol.
 
-    The previous side comes from ``lag`` over each symbol in event order.
+    The previous side comes from a lag over each symbol in event order,
+    windowed by symbol and hour so the busiest symbol is spread over tasks
+    (see :func:`tickmetrics.operators.sequence.ordered_neighbours`).
     """
-    w = Window.partitionBy("symbol").orderBy("timestamp", "trade_id")
+    hour = time_chunk(F.col("timestamp"), FLOW_CHUNK_US)
+    ordered = ordered_neighbours(
+        trades.select("symbol", "timestamp", "trade_id", "side", "quantity"),
+        ["symbol"], ["timestamp", "trade_id"], hour, prev=["side"],
+    )
     return (
-        trades.select("symbol", "side", "quantity", F.lag("side").over(w).alias("source"))
+        ordered.select("symbol", "side", "quantity", F.col("prev_side").alias("source"))
         .filter(F.col("source").isNotNull())
         .groupBy("symbol", "source", F.col("side").alias("target"))
         .agg(F.count(F.lit(1)).alias("transitions"), F.sum("quantity").alias("volume"))
@@ -412,8 +422,9 @@ def book_changes(book: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0).cast("decimal(28,8)")).alias("quantity")
     )
     snaps = book.select("symbol", "timestamp").distinct()
-    snap_w = Window.partitionBy("symbol").orderBy("timestamp")
-    snaps = snaps.withColumn("prev_ts", F.lag("timestamp").over(snap_w))
+    snaps = ordered_neighbours(
+        snaps, ["symbol"], ["timestamp"], time_chunk(F.col("timestamp"), FLOW_CHUNK_US), prev=["timestamp"],
+    ).withColumnRenamed("prev_timestamp", "prev_ts")
     # A level can only change at a snapshot where it is present or at the
     # snapshot right after one where it was present (it vanishes there).
     present = lv.select("symbol", "side", "price_level", "timestamp", "quantity")
