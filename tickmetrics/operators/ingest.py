@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmetrics.functions.labels import escape, format_labels, parse_labels
+from tickmetrics.operators.sequence import ordered_neighbours
 from tickmetrics.functions.timefns import ceil_div
 
 # Scrape timeouts in seconds: the slow database exporter job and the default.
@@ -142,6 +143,14 @@ def container_log_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+# Lines per block in the per-file ordered windows.
+LINE_BLOCK = 100_000
+
+
+def _line_block() -> Column:
+    return F.floor(F.col("line_no") / F.lit(LINE_BLOCK)).cast("long")
+
+
 def log_labels(path: Column, host: str) -> Column:
     return F.concat(F.lit('{filename="'), escape(path), F.lit('",host="'), escape(F.lit(host)), F.lit('",job="docker"}'))
 
@@ -151,13 +160,14 @@ def join_split_entries(lines: DataFrame, host: str = "localhost") -> DataFrame:
     ends in a newline) into one entry per first piece.
 
     The entry id is the number of newline-terminated pieces before a line in
-    its file: a running count over each file in line order.  Pieces are then
+    its file: a running count over each file in line order, windowed by file
+    and block of lines so a large file is spread over tasks.  Pieces are then
     concatenated per entry in line order; an entry is a few pieces of one
     message, so its collected list is small.
     """
-    ends = F.col("log").endswith("\n").cast("int")
-    w = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    v = lines.withColumn("entry", F.coalesce(F.sum(ends).over(w), F.lit(0)))
+    v = lines.withColumn("_end", F.col("log").endswith("\n").cast("long"))
+    v = ordered_neighbours(v, ["path"], ["line_no"], _line_block(), running_sums=["_end"])
+    v = v.withColumn("entry", F.col("cum__end") - F.col("_end")).drop("_end", "cum__end")
     grouped = v.groupBy("path", "entry").agg(
         F.min("line_no").alias("line_no"),
         F.min_by("stream", "line_no").alias("stream"),
@@ -281,11 +291,22 @@ def pinger_checks(lines: DataFrame) -> DataFrame:
         (is_start & (cyc.cast("long") == 1)).cast("long").alias("first_start"),
         is_result.alias("is_result"),
     )
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("cycle", F.last("cycle_start", ignorenulls=True).over(w)).withColumn(
-        "run", F.sum("first_start").over(w)
+    # Running counts (windowed by file and block of lines): the number of
+    # cycle starts so far names the latest start, whose cycle number is then
+    # joined on, and the number of first-cycle starts is the run.
+    df = ordered_neighbours(
+        df.withColumn("_start", F.col("cycle_start").isNotNull().cast("long")),
+        ["file"], ["line_no"], _line_block(), running_sums=["_start", "first_start"],
+    )
+    starts = df.filter(F.col("_start") == 1).select(
+        "file", F.col("cum__start").alias("_k"), F.col("cycle_start").alias("cycle")
+    )
+    res = (
+        df.filter("is_result")
+        .select("file", "line_no", "line", F.col("cum_first_start").alias("run"), F.col("cum__start").alias("_k"))
+        .join(starts, ["file", "_k"], "left")
+        .select("file", "line_no", "line", "run", "cycle")
     )
-    res = df.filter("is_result")
     mark = F.regexp_extract("line", PINGER_RESULT, 3)
     passed = mark == "✓"
     return res.select(
