@@ -184,3 +184,22 @@ def test_instance_down_alert_fires_on_ninth(spark):
     assert st[at(195)] == "firing"
     assert st[at(210)] == "resolved"
     assert at(225) not in st
+
+
+@pytest.mark.parametrize("chunk_us", [S.SERIES_CHUNK_US, 7_000_000])
+def test_health_state_streaks(spark, monkeypatch, chunk_us):
+    from tickmetrics.operators import alerts
+
+    monkeypatch.setattr(alerts, "SERIES_CHUNK_US", chunk_us)
+    # Made-up check history: three failures, a success, then four failures.
+    oks = [False, False, False, True, False, False, False, False]
+    rows = [("a", EPOCH + dt.timedelta(seconds=5 * i), ok) for i, ok in enumerate(oks)]
+    rows.append(("b", EPOCH, True))
+    df = spark.createDataFrame(rows, "series string, ts timestamp, ok boolean")
+    got = [(r["series"], r["state"], r["failing_streak"])
+           for r in alerts.health_state(df, retries=3).orderBy("series", "ts").collect()]
+    assert got == [
+        ("a", "starting", 1), ("a", "starting", 2), ("a", "unhealthy", 3), ("a", "healthy", 0),
+        ("a", "healthy", 1), ("a", "healthy", 2), ("a", "unhealthy", 3), ("a", "unhealthy", 4),
+        ("b", "healthy", 0),
+    ]

@@ -1,8 +1,9 @@
 """Alert-rule evaluation and container health states over series.
 
 Both are gaps-and-islands problems on each series' ordered history, solved
-with window functions partitioned by series, so no series' history is ever
-gathered into an array or onto the driver.
+with window functions and running counts, so no series' history is ever
+gathered into an array or onto the driver.  Health histories are windowed
+by series and hour, so a long history is spread over tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import to_micros
-from tickmetrics.operators.series import Grid
+from tickmetrics.operators.sequence import ordered_neighbours, time_chunk
+from tickmetrics.operators.series import SERIES_CHUNK_US, Grid
 
 
 def evaluate_alert(v: DataFrame, condition: Column, grid: Grid, hold="120s") -> DataFrame:
@@ -59,15 +61,27 @@ def health_state(checks: DataFrame, retries: int = 3, start_period="0s") -> Data
     success has been seen, otherwise starting.
     """
     sp = to_micros(start_period)
-    w = Window.partitionBy("series").orderBy("ts")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.min(F.unix_micros("ts")).over(Window.partitionBy("series"))
-    counted = (~F.col("ok")) & (F.unix_micros("ts") - first >= F.lit(sp))
-    c = checks.withColumn("counted", counted.cast("int")).withColumn(
-        "successes", F.sum(F.col("ok").cast("int")).over(running)
+    # Each series' first check: a grouped minimum (partial aggregation).
+    first = checks.groupBy("series").agg(F.min(F.unix_micros("ts")).alias("_first"))
+    counted = (~F.col("ok")) & (F.unix_micros("ts") - F.col("_first") >= F.lit(sp))
+    c = checks.join(first, "series").select(
+        "series", "ts", F.col("ok").cast("long").alias("_ok"), counted.cast("long").alias("_counted"),
+    )
+    # Running counts per series, windowed by series and hour (see
+    # :mod:`tickmetrics.operators.sequence`): successes so far, counted
+    # failures so far.
+    c = ordered_neighbours(
+        c, ["series"], ["ts"], time_chunk(F.col("ts"), SERIES_CHUNK_US), running_sums=["_ok", "_counted"],
+    ).withColumnRenamed("cum__ok", "successes")
+    # The streak is the failures counted since the latest success: the
+    # running failure count minus its value at that success, found by a join
+    # on (series, number of successes).
+    at_success = c.filter(F.col("_ok") == 1).select(
+        "series", "successes", F.col("cum__counted").alias("_base")
+    )
+    c = c.join(at_success, ["series", "successes"], "left").withColumn(
+        "failing_streak", (F.col("cum__counted") - F.coalesce(F.col("_base"), F.lit(0))).cast("long")
     )
-    wr = Window.partitionBy("series", "successes").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = c.withColumn("failing_streak", F.sum("counted").over(wr).cast("long"))
     state = (
         F.when(F.col("failing_streak") >= retries, F.lit("unhealthy"))
         .when(F.col("successes") > 0, F.lit("healthy"))
