@@ -251,14 +251,14 @@ def request_counters(requests: DataFrame, bounds=DURATION_BOUNDS, step_s: int =
         F.col("entrypoint"), F.col("status").cast("string").alias("code"), "duration_s",
         ceil_div(done_ns, step_ns).alias("k"),
     )
-    end_k = r.agg(F.max("k").alias("end_k"))
+    end_k = r.agg(F.max("k")).scalar()
     le = F.explode(F.array(*[F.lit(b) for b in bounds])).alias("le")
     inc = r.select("entrypoint", "code", "k", "duration_s", le).filter(
         (F.col("le") == "+Inf") | (F.col("duration_s") <= F.col("le").cast("double"))
     ).groupBy("entrypoint", "code", "le", "k").agg(F.count(F.lit(1)).alias("n"))
     first = r.groupBy("entrypoint", "code").agg(F.min("k").alias("k0"))
-    dense = first.crossJoin(F.broadcast(end_k)).select(
-        "entrypoint", "code", F.explode(F.sequence("k0", "end_k")).alias("k")
+    dense = first.select(
+        "entrypoint", "code", F.explode(F.sequence("k0", end_k)).alias("k")
     ).select("entrypoint", "code", "k", le)
     j = dense.join(inc, ["entrypoint", "code", "le", "k"], "left")
     w = Window.partitionBy("entrypoint", "code", "le").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)

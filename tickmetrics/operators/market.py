@@ -157,10 +157,11 @@ def fill_rate(orders: DataFrame, width="5 minutes") -> DataFrame:
 
 
 def kpi_totals(trades: DataFrame, orders: DataFrame, latencies: DataFrame) -> DataFrame:
-    """One row of headline figures from three one-row global aggregates.
+    """One row of headline figures from three global aggregates.
 
-    Each side is a global aggregate (one row), so the cross join is of three
-    single rows; the fill rate is recomputed from counts.
+    The trade aggregate is the row; the order counts and mean latency are
+    scalar subqueries evaluated once each.  The fill rate is recomputed from
+    counts.
     """
     t = trades.agg(F.sum("pnl").alias("total_pnl"), F.count(F.lit(1)).alias("trade_count"))
     o = orders.agg(
@@ -170,11 +171,12 @@ def kpi_totals(trades: DataFrame, orders: DataFrame, latencies: DataFrame) -> Da
     m = latencies.filter(F.col("metric_type") == "order_latency").agg(
         F.avg("latency_ms").alias("avg_latency_ms")
     )
-    return t.crossJoin(o).crossJoin(m).select(
+    counts = o.select(F.struct("n_orders", "n_filled")).scalar()
+    return t.select(
         "total_pnl",
         "trade_count",
-        pct_2dp(F.col("n_filled"), F.col("n_orders")).alias("fill_rate_pct"),
-        "avg_latency_ms",
+        pct_2dp(counts["n_filled"], counts["n_orders"]).alias("fill_rate_pct"),
+        m.scalar().alias("avg_latency_ms"),
     )
 
 
@@ -233,8 +235,8 @@ def price_volume(trades: DataFrame, width="1 minute", price: str = "close") -> D
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram with density and running total, empty bins kept.
 
-    The range comes from a one-row global aggregate joined back (broadcast of
-    one row); counts are a grouped count on the bin index; the bin frame is
+    The range comes from a global aggregate used as a scalar subquery;
+    counts are a grouped count on the bin index; the bin frame is
     ``range(bins)`` joined to the counts, so the output has exactly ``bins``
     rows (or one when all values are equal).
     """
@@ -243,19 +245,18 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("total"))
     bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     bounds = bounds.withColumn("nbins", F.when(F.col("w") > 0, F.lit(bins)).otherwise(F.lit(1)))
-    idx = F.least(
-        F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("int"), F.col("nbins") - 1
-    )
+    b = bounds.select(F.struct("lo", "hi", "total", "w", "nbins")).scalar()
+    idx = F.least(F.floor((F.col("x") - b["lo"]) / b["w"]).cast("int"), b["nbins"] - 1)
     counts = (
-        vals.crossJoin(F.broadcast(bounds))
-        .withColumn("bin", F.when(F.col("w") > 0, idx).otherwise(F.lit(0)))
+        vals.withColumn("bin", F.when(b["w"] > 0, idx).otherwise(F.lit(0)))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     frame = (
         spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(bounds.filter(F.col("total") > 0)))
-        .filter(F.col("bin") < F.col("nbins"))
+        .filter((b["total"] > 0) & (F.col("bin") < b["nbins"]))
+        .select("bin", b["lo"].alias("lo"), b["hi"].alias("hi"), b["total"].alias("total"),
+                b["w"].alias("w"), b["nbins"].alias("nbins"))
     )
     w = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     return (

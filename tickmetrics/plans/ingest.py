@@ -116,12 +116,9 @@ def recent_logs(spark, root, now=None, range_="6 hours", n: int = 1000, host="lo
 
     entries, _ = container_entries(spark, root, host)
     entries = entries.filter(F.col("labels").contains('job="docker"'))
-    if now is None:
-        hi = entries.agg(F.max("ts").alias("now"))
-        e = entries.crossJoin(F.broadcast(hi))
-        now_col = F.col("now")
-    else:
-        e, now_col = entries, to_timestamp_literal(now)
+    # Without a given now, the newest entry's time is a scalar subquery.
+    now_col = entries.agg(F.max("ts")).scalar() if now is None else to_timestamp_literal(now)
+    e = entries
     lo = F.timestamp_micros(F.unix_micros(now_col) - F.lit(to_micros(range_)))
     e = e.filter((F.col("ts") >= lo) & (F.col("ts") <= now_col))
     return e.orderBy(F.col("ts").desc(), F.col("path").desc(), F.col("line_no").desc()).limit(n).select(
