@@ -370,8 +370,9 @@ def pivot_volume(trades: DataFrame, bins: list, tick, width="1 minute") -> DataF
 def compare_strategies(trades: DataFrame) -> DataFrame:
     """Per-strategy measures, each also min-max scaled across strategies.
 
-    The scaling uses a global window over the per-strategy rows: a handful of
-    rows after the aggregate, so one partition is fine.
+    The scaling bounds are one scalar subquery over the per-strategy rows
+    (a global aggregate with map-side partials), not a single-partition
+    window.
     """
     per = trades.filter(F.col("strategy").isNotNull()).groupBy("strategy").agg(
         F.sum("pnl").alias("pnl"),
@@ -379,11 +380,14 @@ def compare_strategies(trades: DataFrame) -> DataFrame:
         F.sum(_notional()).alias("notional"),
         F.avg("latency_ms").alias("avg_latency_ms"),
     )
-    w = Window.partitionBy(F.lit(0))
+    measures = ["pnl", "trade_count", "notional", "avg_latency_ms"]
+    b = per.select(F.struct(*[
+        agg(F.col(m).cast("double")).alias(f"{name}_{m}") for m in measures for name, agg in [("lo", F.min), ("hi", F.max)]
+    ])).scalar()
     out = per
-    for m in ["pnl", "trade_count", "notional", "avg_latency_ms"]:
+    for m in measures:
         x = F.col(m).cast("double")
-        lo, hi = F.min(x).over(w), F.max(x).over(w)
+        lo, hi = b[f"lo_{m}"], b[f"hi_{m}"]
         out = out.withColumn(
             m + "_scaled",
             F.when(x.isNull(), None).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)),

@@ -469,11 +469,12 @@ def db_size(spark, root, job="market-db", datname="market", grid=None) -> DataFr
     )
     user_dbs = v.filter(~label_value(F.col("series"), "datname").rlike("^(?:template.*)$")).filter(~F.isnan("value"))
     latest = user_dbs.groupBy("series").agg(F.max("t").alias("t"), F.max_by("value", "t").alias("value"))
-    w = Window.partitionBy(F.lit(0))
-    # One row per database after the reduction, so the global window is tiny.
+    # The total of the latest sizes is a scalar subquery, not a
+    # single-partition window.
+    all_latest = latest.agg(F.sum("value")).scalar()
     share = latest.select(
         F.lit("share").alias("kind"), "t", lbl("instance").alias("instance"), lbl("datname").alias("datname"), "value",
-        S.ieee_divide(100 * F.col("value"), F.sum("value").over(w)).alias("share"),
+        S.ieee_divide(100 * F.col("value"), all_latest).alias("share"),
     )
     return _union([one, total, share]).orderBy("kind", "t", "instance", "datname")
 
