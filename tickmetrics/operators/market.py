@@ -419,36 +419,39 @@ def book_changes(book: DataFrame) -> DataFrame:
     """Snapshot times where a level's summed quantity changed, with the change.
 
     Levels are summed per snapshot; a level missing from a snapshot counts as
-    0 there.  The per-symbol snapshot list is joined to the per-level first
-    appearance so each level is compared across every later snapshot of its
-    symbol, including those where it is absent.
+    0 there.  So a level changes only (a) at a snapshot where it is present,
+    from its quantity at the symbol's previous snapshot (its previous present
+    quantity if that was the previous snapshot, else 0), or (b) at the
+    snapshot right after one where it was present, when it is missing there
+    (it falls to 0).  Each snapshot row gets its symbol's previous and next
+    snapshot times, then each level's previous and next present rows, from
+    windows split by hour (see :mod:`tickmetrics.operators.sequence`).
     """
+    zero = F.lit(0).cast("decimal(28,8)")
     lv = book.groupBy("symbol", "timestamp", "side", "price_level").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0).cast("decimal(28,8)")).alias("quantity")
+        F.coalesce(F.sum("quantity"), zero).alias("quantity")
     )
-    snaps = book.select("symbol", "timestamp").distinct()
+    hour = time_chunk(F.col("timestamp"), FLOW_CHUNK_US)
     snaps = ordered_neighbours(
-        snaps, ["symbol"], ["timestamp"], time_chunk(F.col("timestamp"), FLOW_CHUNK_US), prev=["timestamp"],
-    ).withColumnRenamed("prev_timestamp", "prev_ts")
-    # A level can only change at a snapshot where it is present or at the
-    # snapshot right after one where it was present (it vanishes there).
-    present = lv.select("symbol", "side", "price_level", "timestamp", "quantity")
-    nxt = snaps.filter(F.col("prev_ts").isNotNull()).select(
-        "symbol", F.col("prev_ts").alias("timestamp"), F.col("timestamp").alias("next_ts")
-    )
-    after = present.join(nxt, ["symbol", "timestamp"]).select(
-        "symbol", "side", "price_level", F.col("next_ts").alias("timestamp")
-    )
-    cand = present.select("symbol", "side", "price_level", "timestamp").unionByName(after).distinct()
-    cand = cand.join(snaps, ["symbol", "timestamp"])
-    cur = cand.join(present, ["symbol", "side", "price_level", "timestamp"], "left").withColumn(
-        "quantity", F.coalesce(F.col("quantity"), F.lit(0).cast("decimal(28,8)"))
-    )
-    prev = present.select(
-        "symbol", "side", "price_level", F.col("timestamp").alias("prev_ts"), F.col("quantity").alias("prev_quantity")
-    )
-    out = cur.filter(F.col("prev_ts").isNotNull()).join(prev, ["symbol", "side", "price_level", "prev_ts"], "left")
-    out = out.withColumn("prev_quantity", F.coalesce(F.col("prev_quantity"), F.lit(0).cast("decimal(28,8)")))
+        book.select("symbol", "timestamp").distinct(), ["symbol"], ["timestamp"], hour,
+        prev=["timestamp"], next_=["timestamp"],
+    ).select("symbol", "timestamp", F.col("prev_timestamp").alias("snap_prev"), F.col("next_timestamp").alias("snap_next"))
+    levels = ordered_neighbours(
+        lv.join(snaps, ["symbol", "timestamp"]), ["symbol", "side", "price_level"], ["timestamp"], hour,
+        prev=["timestamp", "quantity"], next_=["timestamp"],
+    )
+    was = F.when(F.col("prev_timestamp") == F.col("snap_prev"), F.col("prev_quantity")).otherwise(zero)
+    present = levels.filter(F.col("snap_prev").isNotNull()).select(
+        "symbol", "side", "price_level", "timestamp", was.alias("prev_quantity"), "quantity",
+    )
+    vanished = levels.filter(
+        F.col("snap_next").isNotNull()
+        & (F.col("next_timestamp").isNull() | (F.col("next_timestamp") != F.col("snap_next")))
+    ).select(
+        "symbol", "side", "price_level", F.col("snap_next").alias("timestamp"),
+        F.col("quantity").alias("prev_quantity"), zero.alias("quantity"),
+    )
+    out = present.unionByName(vanished)
     return out.filter(F.col("quantity") != F.col("prev_quantity")).select(
         "symbol", "side", "price_level", "timestamp", "prev_quantity", "quantity",
         (F.col("quantity") - F.col("prev_quantity")).alias("change"),
