@@ -12,7 +12,7 @@ from tickmetrics.functions.timefns import to_timestamp_literal
 from tickmetrics.operators import market as M
 from tickmetrics.operators.storage import utc_day
 from tickmetrics.plans import market as plans
-from tickmetrics.session import cut_lineage, new_subdir, work_dir
+from tickmetrics.session import cut_lineage, new_subdir, shared_dir
 from tickmetrics.sources.tables import SCHEMAS, read_table
 
 # Per market table: time column, identity columns (None = whole row, [] =
@@ -64,7 +64,7 @@ def load_market_table(spark: SparkSession, root: str, name: str, out: str) -> Da
 
 def load_market_tables(spark, root, out=None) -> DataFrame:
     """Typed load of the four market tables into clean day-partitioned tables."""
-    path = out or new_subdir(work_dir(spark), "market-tables")
+    path = out or new_subdir(shared_dir(spark), "market-tables")
     tallies = [load_market_table(spark, root, name, path) for name in MARKET_TABLES]
     rows = [r for t in tallies for r in t.collect()]
     return spark.createDataFrame(rows, "table string, rows_in bigint, duplicates bigint, quarantined bigint, rows_out bigint")
@@ -92,7 +92,7 @@ def market_datasets(spark, root) -> dict[str, DataFrame]:
 def publish_market_datasets(spark, root, out=None) -> DataFrame:
     """Materialise the six datasets as Parquet tables and register each as a
     view of its name (replacing any earlier view); report their row counts."""
-    path = out or new_subdir(work_dir(spark), "datasets")
+    path = out or new_subdir(shared_dir(spark), "datasets")
     counts = []
     for name, df in market_datasets(spark, root).items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")

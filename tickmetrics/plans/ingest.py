@@ -18,7 +18,7 @@ from tickmetrics.operators import ingest as I
 from tickmetrics.operators import probes as P
 from tickmetrics.operators import relabel as R
 from tickmetrics.operators import storage as ST
-from tickmetrics.session import new_subdir, work_dir
+from tickmetrics.session import new_subdir, shared_dir
 from tickmetrics.sources.tables import read_table
 
 # Labels the metric server adds when exporting to another store.  The
@@ -28,7 +28,7 @@ DEFAULT_RETENTION_NOW = "2026-04-01T10:00:00Z"
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or new_subdir(work_dir(spark), name)
+    return out or new_subdir(shared_dir(spark), name)
 
 
 def _write_by_day(df: DataFrame, ts: str, path: str) -> None:

@@ -14,22 +14,19 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Jobs that write intermediate tables or streaming checkpoints place them
-    under this folder, which every executor can reach.  ``fallback`` is used
-    only when the setting is absent (for example in local tests); it is then
-    registered as the checkpoint folder too.
+    Where the setting is absent, a session with a local master (all tasks on
+    this machine) gets a folder beside its warehouse; on a cluster a missing
+    setting is an error, because each machine would write to its own disk.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        value = fallback
-    return value
+    if value:
+        return value
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tickmetrics-work")
 
 
 def new_subdir(root: str, name: str) -> str:
@@ -38,22 +35,19 @@ def new_subdir(root: str, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives lost executors).
-
-    The folder is the context's checkpoint folder, else ``spark.checkpoint.dir``,
-    else a folder under the shared work folder of :func:`work_dir`.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
+    """Reliable checkpoint into the shared folder (survives lost executors)."""
+    sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(work_dir(spark), "checkpoints"))
+        sc.setCheckpointDir(os.path.join(shared_dir(df.sparkSession), "checkpoints"))
     return df.checkpoint(eager=True)
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Shared folder for tables a job writes: ``spark.checkpoint.dir`` when set,
-    else a folder under the session's warehouse directory."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "tickmetrics-work")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
+
+    Like :func:`cut_lineage` it ends the lineage, but later reads can skip
+    columns, so it suits wide rows that several steps read in part.
+    """
+    path = new_subdir(shared_dir(df.sparkSession), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
