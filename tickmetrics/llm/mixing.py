@@ -118,8 +118,8 @@ def mix_sources(
     each row of ``docs``, or with ``by_copy=False`` one for all rows equal in id,
     source and text, with their number in ``copies``.  A null source is a source
     of its own.  Nothing has over ``most`` times its size taken, and a source's
-    words differ from its target by about one block, which is the ``blocks``-th
-    part of the mix.  The same rows give the same mix however they are stored.
+    words differ from its target by about one block; ``blocks`` is the largest
+    number of blocks in the mix.  The same rows give the same mix however they are stored.
 
     A large source is not ordered in one task: its rows lie in cells by a seeded
     hash, each with about ``rows_per_cell`` rows, and only the cells' sums are added up.
@@ -133,8 +133,10 @@ def mix_sources(
     )
     length = F.col("size") * F.col("copies")
     sizes = runs.groupBy("source", "line").agg(F.sum(length).alias("source_size"))
-    sources = stored(apportion(source_targets(sizes, weights, share, most), blocks), "source-quotas")
-    block_words = max(1, math.ceil((sources.agg(F.sum("target")).first()[0] or 0) / blocks))
+    targets = stored(source_targets(sizes, weights, share, most), "source-targets")
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    block_words = max(1, math.ceil(words / blocks))
+    sources = stored(apportion(targets, round(words / block_words)), "source-quotas")
 
     cells = max(1, runs.count() // rows_per_cell)
     runs = runs.withColumn("length", length).withColumn(
