@@ -8,11 +8,11 @@ j: most texts are done after a few draws per shingle.
 
 Steps: (1) one pass over the texts yields a row of band keys each; (2) texts
 with equal word sequences fold into one representative; (3) each representative
-is compared with the least one it shares a band with, which joins dense groups
-in time proportional to their size; (4) representatives that still share a band
-with another component are compared pairwise where their signatures allow the
-wanted similarity; (5) connected components.  Every comparison that makes a
-link is of the full shingle sets.
+is compared with the first one it shares a band with in each of several orders,
+which joins dense groups in time proportional to their size; (4) representatives
+that still share a band with another component are compared with that one's
+where their signatures allow the wanted similarity; (5) connected components.
+Every comparison that makes a link is of the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ BANDS, BAND_ROWS = 24, 5
 PLACES = BANDS * BAND_ROWS
 #: Two signatures of truly similar texts fall this far below the threshold with a chance of about 1e-4.
 SLACK = 0.14
-#: Representatives of one band key that are compared in one task.
-BLOCK_ROWS = 1024
+#: Orders of all texts whose first ones are compared with all that share a band with them.
+ORDERS = 4
+#: Band keys with at most this many representatives are compared many keys at a time.
+FEW = 64
+#: Representatives of a band key with more, and bytes of their shingles, in one block.
+BLOCK_ROWS, BLOCK_BYTES = 256, 16 << 20
 _STEP = 0x9E3779B97F4A7C15
 _LOW32 = np.uint64(0xFFFFFFFF)
 
@@ -116,41 +120,71 @@ def _sets(width: int):
     return collect
 
 
+def _similar(x: bytes, y: bytes, threshold_pct: int) -> bool:
+    """Whether two sorted shingle sets have the wanted similarity."""
+    x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+    small, large = (x, y) if len(x) <= len(y) else (y, x)
+    if 100 * len(small) < threshold_pct * len(large):
+        return False
+    at = np.searchsorted(large, small)
+    both = int((large[np.minimum(at, len(large) - 1)] == small).sum())
+    return 100 * both >= threshold_pct * (len(x) + len(y) - both)
+
+
 def _confirm(threshold_pct: int):
     def confirm(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch["sa"], batch["sb"]):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                small, large = (x, y) if len(x) <= len(y) else (y, x)
-                at = np.searchsorted(large, small)
-                both = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                linked.append(100 * both >= threshold_pct * (len(x) + len(y) - both))
-            yield batch.loc[linked, ["a", "b"]]
+            yield batch.loc[[_similar(x, y, threshold_pct) for x, y in zip(batch["sa"], batch["sb"])], ["a", "b"]]
 
     return confirm
 
 
+def _codes(rows: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["code"]), dtype=np.uint8).reshape(len(rows), -1)
+
+
 def _close_pairs(least: float):
-    """Pairs across components in one block of a band key whose codes agree in enough places."""
+    """Pairs across components, within each of many band keys, whose codes agree in enough places."""
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, parts = rows["id"].to_numpy(), rows["component_id"].to_numpy()
-        mine, other = rows["mine"].to_numpy(), rows["left_block"].iloc[0] != rows["right_block"].iloc[0]
-        codes = np.frombuffer(b"".join(rows["code"]), dtype=np.uint8).reshape(len(rows), -1)
-        a, b = [], []
-        for i in range(len(rows)):
-            meets = parts[i + 1 :] != parts[i]
-            if other:
-                meets &= mine[i + 1 :] != mine[i]
-            j = np.flatnonzero(meets) + i + 1
-            j = j[(codes[j] == codes[i]).mean(axis=1) >= least]
-            a.append(np.maximum(ids[j], ids[i]))
-            b.append(np.minimum(ids[j], ids[i]))
+        rows = rows.sort_values("key")
+        keys, ids, parts, codes = rows["key"].to_numpy(), rows["id"].to_numpy(), rows["component_id"].to_numpy(), _codes(rows)
+        a, b = [ids[:0]], [ids[:0]]
+        for apart in range(1, len(rows)):
+            i = np.flatnonzero(keys[apart:] == keys[:-apart])
+            if not len(i):
+                break
+            i = i[parts[i] != parts[i + apart]]
+            i = i[(codes[i] == codes[i + apart]).mean(axis=1) >= least]
+            a.append(np.maximum(ids[i], ids[i + apart]))
+            b.append(np.minimum(ids[i], ids[i + apart]))
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return pairs
 
 
+def _block_links(threshold_pct: int):
+    """Links that join the components of two blocks of a band key: a tree of them, never all pairs."""
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, parts, sets, codes = rows["id"].to_numpy(), rows["component_id"].to_numpy().copy(), rows["shingles"].to_list(), _codes(rows)
+        mine, across = rows["mine"].to_numpy(), rows["left_block"].iloc[0] != rows["right_block"].iloc[0]
+        bands = np.stack(rows["keys"].to_list())
+        earlier = bands[:, : int((bands[0] == rows["key"].iloc[0]).argmax())]
+        found = []
+        for i in range(len(rows)):
+            j = np.flatnonzero((parts[i + 1 :] != parts[i]) & ((mine[i + 1 :] != mine[i]) if across else True)) + i + 1
+            # Pairs that already share an earlier band are compared there.
+            j = j[~(earlier[j] == earlier[i]).any(axis=1)]
+            agree = (codes[j] == codes[i]).mean(axis=1)
+            near = agree >= threshold_pct / 100 - SLACK
+            for k in j[near][np.argsort(-agree[near], kind="stable")]:
+                if parts[k] != parts[i] and _similar(sets[i], sets[k], threshold_pct):
+                    found.append((max(ids[i], ids[k]), min(ids[i], ids[k])))
+                    parts[parts == parts[k]] = parts[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return links
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold_pct: int = 80) -> DataFrame:
     """Group texts whose word-shingle sets have a Jaccard similarity of at least ``threshold_pct`` %.
 
@@ -175,9 +209,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_pct: int = 80) ->
     copies = named.select("same", "doc_id").join(least, "same").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     chosen = least.withColumnRenamed("b", "doc_id")
     single = named.join(chosen, ["same", "doc_id"]).dropDuplicates(["same", "doc_id"])
-    banded = single.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    banded = stored(banded.join(shared.select("key", "low"), "key"), "shared-bands")
+    banded = single.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("keys").alias("key"))
+    places = [F.struct((F.xxhash64("id", F.lit(i)) if i else F.col("id")).alias("place"), "id") for i in range(ORDERS)]
+    firsts = [f"first{i}" for i in range(ORDERS)]
+    shared = banded.groupBy("key").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), *[F.min(p).alias(f) for p, f in zip(places, firsts)]
+    ).filter("low < high")
+    banded = stored(banded.join(shared.drop("low", "high"), "key"), "shared-bands")
 
     text_of = docs.filter("doc_id is not null and text is not null")
     sets = stored(
@@ -192,35 +230,53 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_pct: int = 80) ->
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
         return pairs.join(left, "a").join(right, "b").mapInPandas(_confirm(threshold_pct), "a long, b long")
 
-    nearest = banded.filter("id > low").groupBy("id").agg(F.min("low").alias("b")).withColumnRenamed("id", "a")
-    links = stored(confirmed(nearest).unionByName(copies), "near-links")
+    tried = (
+        banded.groupBy("id").agg(*[F.min(f).alias(f) for f in firsts])
+        .select("id", F.explode(F.array(*[F.col(f)["id"] for f in firsts])).alias("first")).filter("id <> first")
+        .select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
+    )
+    links = stored(confirmed(tried).unionByName(copies), "near-links")
     groups = connected_components(links)
 
-    # What still shares a band with another component is compared there.
+    # What still shares a band with another component is compared with it.
     labelled = (
-        banded.select("id", "key").join(groups, "id", "left")
+        banded.select("id", "key", "n_shingles").join(groups, "id", "left")
         .withColumn("component_id", F.coalesce("component_id", "id"))
     )
-    mixed = (
-        labelled.groupBy("key")
-        .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"))
-        .filter("low < high").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    codes = single.select(F.col("doc_id").alias("id"), "code")
-    blocks = (
-        labelled.join(mixed, "key").withColumn("mine", block)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "id", "component_id", "mine", F.least("mine", "with").alias("left_block"),
-                F.greatest("mine", "with").alias("right_block"))
-        .join(codes, "id")
+    parts = labelled.groupBy("key", "component_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    keys = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component_id", "shingles")).alias("largest"), F.sum("n").alias("n"),
+        F.sum("shingles").alias("shingles"), F.count("*").alias("parts"),
+    ).filter("parts > 1")
+    mixed = stored(
+        labelled.drop("n_shingles").join(keys, "key").join(single.select(F.col("doc_id").alias("id"), "code", "keys"), "id"),
+        "mixed-bands",
     )
-    further = (
-        blocks.groupBy("key", "left_block", "right_block")
+    few = mixed.filter(F.col("n") <= FEW)
+    at_once = F.pmod(F.xxhash64("key"), F.lit(few.count() // 8192 + 1))
+    pairs = (
+        few.select("key", "id", "component_id", "code").groupBy(at_once)
         .applyInPandas(_close_pairs(threshold_pct / 100 - SLACK), "a long, b long")
-        .distinct().join(nearest, ["a", "b"], "left_anti")
+        .distinct().join(tried, ["a", "b"], "left_anti")
+    )
+
+    # A key's largest component isn't compared with itself: its rows meet only the others' blocks.
+    def blocks(rows, shingles):
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles * 8 / BLOCK_BYTES)).cast("int")
+
+    largest = F.col("largest.component_id") == F.col("component_id")
+    dealt = F.xxhash64("id")
+    many = (
+        mixed.filter(F.col("n") > FEW)
+        .withColumn("others", blocks(F.col("n") - F.col("largest.n"), F.col("shingles") - F.col("largest.shingles")))
+        .withColumn("own", blocks(F.col("largest.n"), F.col("largest.shingles")))
+        .withColumn("mine", F.when(largest, F.col("others") + F.pmod(dealt, "own")).otherwise(F.pmod(dealt, "others")).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(largest, 0).otherwise(F.col("own")))))
+        .select("key", "id", "component_id", "code", "keys", "mine", F.least("mine", "with").alias("left_block"),
+                F.greatest("mine", "with").alias("right_block"))
+        .join(sets, "id").groupBy("key", "left_block", "right_block").applyInPandas(_block_links(threshold_pct), "a long, b long")
     )
-    groups = connected_components(links.unionByName(stored(confirmed(further), "more-links")))
+    groups = connected_components(links.unionByName(stored(confirmed(pairs).unionByName(many), "more-links")))
 
     one = sketches.filter("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     found = one.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
