@@ -65,17 +65,19 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed_lines`` (0 for most) added.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns stay as they are.  All
+    ``docs`` needs ``doc_id`` and ``text``; other columns stay as they are, but
+    for a ``removed_lines`` of an earlier run, which is replaced.  All
     rows stay, also those whose whole text was a repeat (then empty).  Null,
     empty and blank texts are unchanged.
     """
     found = repeated_chunks(docs, min_words, mean_lines).select(
         F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), F.col("lines").alias("cut_lines")
     )
-    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("cut_hash")) & docs["doc_id"].eqNullSafe(F.col("cut_id"))
-    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("cut_lines", i))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    lines = found["cut_lines"]
+    same = F.xxhash64(docs["text"]).eqNullSafe(found["cut_hash"]) & docs["doc_id"].eqNullSafe(found["cut_id"])
+    left = F.filter(F.split(docs["text"], "\n", -1), lambda _, i: ~F.array_contains(lines, i))
+    text = F.when(lines.isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     return docs.join(found, same, "left").select(
-        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size("cut_lines"), F.lit(0)).alias("removed_lines"),
+        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
+        F.coalesce(F.size(lines), F.lit(0)).alias("removed_lines"),
     )

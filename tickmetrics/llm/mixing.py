@@ -175,7 +175,8 @@ def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
         F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / (F.col("size") * F.col("copies")))).cast("int").alias("mix_times"),
     ).filter("mix_times > 0")
     same = (
-        F.xxhash64(docs["text"]).eqNullSafe(F.col("mix_hash")) & docs["doc_id"].eqNullSafe(F.col("mix_id"))
-        & docs["source"].eqNullSafe(F.col("mix_source"))
+        F.xxhash64(docs["text"]).eqNullSafe(mix["mix_hash"]) & docs["doc_id"].eqNullSafe(mix["mix_id"])
+        & docs["source"].eqNullSafe(mix["mix_source"])
     )
-    return docs.join(mix, same).withColumn("mix_times", F.explode(F.sequence(F.lit(1), "mix_times"))).select(docs.columns)
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return docs.join(mix, same).select(F.explode(F.array_repeat(row, mix["mix_times"])).alias("row")).select("row.*")
