@@ -67,7 +67,7 @@ def rollup_ohlcv(candles: DataFrame, width="1 hour") -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", key).alias("close"),
-            F.sum("volume").alias("volume"),
+            F.sum("volume").cast("decimal(28,8)").alias("volume"),
             F.sum("trade_count").alias("trade_count"),
         )
         .withColumnRenamed("coarse", "bucket")
@@ -324,29 +324,29 @@ def breakdown(trades: DataFrame) -> DataFrame:
     return out.select(level.alias("level"), "strategy", "symbol", "trade_count", "notional")
 
 
+def price_bin(tick: Column) -> Column:
+    """``floor(price / tick) * tick`` without rounding on the way; needs a column ``price``."""
+    tick = tick.cast("decimal(17,12)")
+    whole = F.call_function("div", F.col("price"), F.nullif(tick, F.lit(0))).cast("decimal(20,0)")
+    return (whole * tick).cast("decimal(38,8)")
+
+
 def volume_profile(trades: DataFrame, ticks: dict | None = None, width=None) -> DataFrame:
     """Traded volume per price bin and symbol, optionally per time bucket.
 
-    Without ``ticks`` a symbol's bin is 0.01% of its first priced trade, a
-    per-symbol scalar computed by a grouped ``min_by`` and broadcast back
-    (one row per symbol).
+    A symbol that ``ticks`` lacks has bins of 0.01% of its first priced trade,
+    a per-symbol scalar from a grouped ``min_by``.
     """
     priced = trades.filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
-    if ticks:
-        tick_df = trades.sparkSession.createDataFrame(
-            [(k, str(v)) for k, v in ticks.items()], "symbol string, tick string"
-        ).select("symbol", F.col("tick").cast("decimal(18,8)").alias("tick"))
-    else:
-        first = trades.filter(F.col("price").isNotNull()).groupBy("symbol").agg(
-            F.min_by("price", _order_key()).alias("first_price")
-        )
-        tick_df = first.select(
-            "symbol", (F.col("first_price") * F.lit(0.0001).cast("decimal(5,4)")).alias("tick")
-        )
+    first = trades.filter(F.col("price").isNotNull()).groupBy("symbol").agg(
+        F.min_by("price", _order_key()).alias("first_price")
+    )
+    tick = (F.col("first_price") * F.lit(0.0001).cast("decimal(5,4)")).cast("decimal(17,12)")
+    for symbol, given in (ticks or {}).items():
+        tick = F.when(F.col("symbol") == symbol, F.lit(str(given)).cast("decimal(17,12)")).otherwise(tick)
+    tick_df = first.select("symbol", tick.alias("tick"))
     bucket = time_bucket(width, "timestamp") if width else F.lit(None).cast("timestamp")
-    binned = priced.join(F.broadcast(tick_df), "symbol").withColumn(
-        "price_bin", (F.floor(F.col("price") / F.col("tick")) * F.col("tick")).cast("decimal(38,8)")
-    ).withColumn("bucket", bucket)
+    binned = priced.join(tick_df, "symbol").withColumn("price_bin", price_bin(F.col("tick"))).withColumn("bucket", bucket)
     return binned.groupBy("symbol", "bucket", "price_bin").agg(
         F.sum("quantity").alias("volume"), F.count(F.lit(1)).alias("trade_count")
     )
@@ -358,10 +358,8 @@ def pivot_volume(trades: DataFrame, bins: list, tick, width="1 minute") -> DataF
     The bin values are passed in, so the pivot needs no extra distinct job
     and the column set is bounded by the caller.
     """
-    tick_lit = F.lit(str(tick)).cast("decimal(18,8)")
     binned = trades.filter(F.col("price").isNotNull()).select(
-        time_bucket(width, "timestamp").alias("bucket"),
-        (F.floor(F.col("price") / tick_lit) * tick_lit).cast("decimal(38,8)").cast("string").alias("price_bin"),
+        time_bucket(width, "timestamp").alias("bucket"), price_bin(F.lit(str(tick))).cast("string").alias("price_bin"),
         "quantity",
     )
     return binned.groupBy("bucket").pivot("price_bin", [str(b) for b in bins]).agg(F.sum("quantity"))

@@ -128,13 +128,13 @@ def volume_profile(spark, root, ticks=None, width=None) -> DataFrame:
     return M.volume_profile(_trades(spark, root), ticks, width).orderBy("symbol", "bucket", "price_bin")
 
 
-def price_time_pivot(spark, root, symbol=DEFAULT_SYMBOL, tick=None, width="1 minute", max_bins: int = 200) -> DataFrame:
+def price_time_pivot(spark, root, symbol=DEFAULT_SYMBOL, tick=None, width="1 minute", max_bins: int = 200,
+                     max_columns: int = 5000) -> DataFrame:
     """Time by price-bin matrix of volume for one symbol.
 
     The bin size defaults to the symbol's price range split into at most
-    ``max_bins`` whole ticks; the bin list comes from a bounded distinct of
-    the binned prices (at most ``max_bins + 1`` values), which fixes the
-    output columns.
+    ``max_bins`` whole ticks.  Every bin with trades has its column; a ``tick``
+    that would make more than ``max_columns`` of them is an error.
     """
     t = _trades(spark, root, symbols=[symbol])
     if tick is None:
@@ -143,15 +143,10 @@ def price_time_pivot(spark, root, symbol=DEFAULT_SYMBOL, tick=None, width="1 min
             return M.pivot_volume(t, [], "1", width)
         span = float(r["hi"] - r["lo"])
         tick = _nice_tick(span / max_bins) if span > 0 else 1.0
-    tick_lit = F.lit(str(tick)).cast("decimal(18,8)")
-    bins = (
-        t.filter(F.col("price").isNotNull())
-        .select((F.floor(F.col("price") / tick_lit) * tick_lit).cast("decimal(38,8)").alias("b"))
-        .distinct()
-        .orderBy("b")
-        .limit(max_bins + 2)
-        .collect()
-    )
+    found = t.filter(F.col("price").isNotNull()).select(M.price_bin(F.lit(str(tick))).alias("b")).distinct()
+    bins = found.orderBy("b").limit(max_columns + 1).collect()
+    if len(bins) > max_columns:
+        raise ValueError(f"a tick of {tick} makes {found.count()} price bins; at most {max_columns} can be columns")
     return M.pivot_volume(t, [r["b"] for r in bins], tick, width).orderBy("bucket")
 
 
