@@ -203,3 +203,11 @@ def test_health_state_streaks(spark, monkeypatch, chunk_us):
         ("a", "healthy", 1), ("a", "healthy", 2), ("a", "unhealthy", 3), ("a", "unhealthy", 4),
         ("b", "healthy", 0),
     ]
+
+
+def test_nan_spoils_only_ranges_that_hold_it(spark):
+    df = _samples(spark, [(15, 1), (30, math.nan), (45, 3), (60, 5), (75, 9), (90, 12), (105, 15), (120, 18), (135, 21)])
+    grid = S.Grid(135_000_000, 135_000_000, 15_000_000)
+    assert _at(S.rate(S.select_series(df, "m"), grid, "60s"), 135) == [pytest.approx(0.2)]
+    first = S.Grid(45_000_000, 45_000_000, 15_000_000)
+    assert math.isnan(_at(S.irate(S.select_series(df, "m"), first, "60s"), 45)[0])

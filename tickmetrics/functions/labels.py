@@ -98,7 +98,7 @@ def label_value(canonical: Column, key: str) -> Column:
     Reads the text directly, so a label can be used for grouping after an
     aggregation without carrying a map column through the shuffle.
     """
-    pattern = r'(?:^\{|,)' + key + r'="((?:[^"\\]|\\.)*)"'
+    pattern = r'(?:^\{|,)' + key + r'="([^"\\]*+(?:\\.[^"\\]*+)*+)"'
     return unescape(F.regexp_extract(canonical, pattern, 1))
 
 

@@ -21,11 +21,15 @@ SCRAPE_TIMEOUTS = {"market-db": 55.0}
 DEFAULT_SCRAPE_TIMEOUT = 10.0
 
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-_PAIR = r'[A-Za-z_][A-Za-z0-9_]*\s*=\s*"(?:[^"\\]|\\.)*"'
+_PAIR = r'[A-Za-z_][A-Za-z0-9_]*\s*=\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _LABEL_BLOCK = r"\{\s*(?:" + _PAIR + r"\s*(?:,\s*" + _PAIR + r"\s*)*,?)?\s*\}"
 SAMPLE_LINE = r"^(" + _NAME + r")(" + _LABEL_BLOCK + r")?[ \t]+(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*$"
 
 
+#: Milliseconds from the epoch to the end of the year 9999.
+MAX_MILLIS = 253_402_300_799_999
+
+
 def timeout_for(job: Column, timeouts: dict | None = None, default: float = DEFAULT_SCRAPE_TIMEOUT) -> Column:
     out = F.lit(default)
     for name, seconds in (timeouts or SCRAPE_TIMEOUTS).items():
@@ -65,20 +69,22 @@ def scrape_lines(scrapes: DataFrame, timeouts: dict | None = None) -> DataFrame:
     raw_value = F.regexp_extract("line", SAMPLE_LINE, 3)
     raw_ms = F.regexp_extract("line", SAMPLE_LINE, 4)
     value = parse_float(raw_value)
-    sample_ts = F.when(raw_ms != "", F.timestamp_millis(raw_ms.cast("long"))).otherwise(F.col("ts"))
+    ms = raw_ms.try_cast("long")
+    sample_ts = F.when(raw_ms == "", F.col("ts")).when(F.abs(ms) <= MAX_MILLIS, F.timestamp_millis(ms))
     return lines.select(
         "job", "instance", "ts", "line_no", "line",
         m.alias("metric"),
         parse_labels(block).alias("line_labels"),
         value.alias("value"),
         sample_ts.alias("sample_ts"),
-        ((m != "") & value.isNotNull()).alias("parsed"),
+        ((m != "") & value.isNotNull() & sample_ts.isNotNull()).alias("parsed"),
     )
 
 
 def target_labels(targets: DataFrame) -> DataFrame:
-    """``job, instance, static`` (map) from the configured targets."""
-    return targets.select("job", F.col("address").alias("instance"), parse_labels(F.col("labels")).alias("static"))
+    """``job, instance, static`` (map) from the configured targets; one listed twice counts once."""
+    once = targets.groupBy("job", "address").agg(F.min("labels").alias("labels"))
+    return once.select("job", F.col("address").alias("instance"), parse_labels(F.col("labels")).alias("static"))
 
 
 def merge_missing(primary: Column, fallback: Column) -> Column:
@@ -126,9 +132,9 @@ DOCKER_LINE = T.StructType([
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """RFC 3339 text (nanoseconds allowed) to a UTC timestamp truncated to microseconds."""
+    """RFC 3339 text (nanoseconds allowed) to a UTC timestamp truncated to microseconds; NULL if it is none."""
     trimmed = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
-    return F.to_timestamp(trimmed)
+    return F.try_to_timestamp(trimmed)
 
 
 def container_log_lines(raw: DataFrame) -> DataFrame:
@@ -237,8 +243,10 @@ def access_requests(raw: DataFrame):
 DURATION_BOUNDS = ["0.1", "0.3", "1.2", "5.0", "+Inf"]
 
 
-def request_counters(requests: DataFrame, bounds=DURATION_BOUNDS, step_s: int = 15) -> DataFrame:
-    """Cumulative request counts per entry point, code and ``le`` on a 15 s grid.
+def request_counters(requests: DataFrame, bounds=DURATION_BOUNDS, step_s: int = 15, by=("entrypoint",)) -> DataFrame:
+    """Cumulative request counts per ``by`` columns, code and ``le`` on a 15 s grid.
+
+    Requests without a value in ``by`` are a group of their own.
 
     Each request is counted at the first grid time at or after it completes
     (integer nanoseconds, exact); per-step increments are summed, the dense
@@ -248,22 +256,25 @@ def request_counters(requests: DataFrame, bounds=DURATION_BOUNDS, step_s: int =
     step_ns = step_s * 1_000_000_000
     done_ns = F.unix_micros("start") * F.lit(1000) + F.col("duration_ns")
     r = requests.select(
-        F.col("entrypoint"), F.col("status").cast("string").alias("code"), "duration_s",
+        *by, F.col("status").cast("string").alias("code"), "duration_s",
         ceil_div(done_ns, step_ns).alias("k"),
     )
     end_k = r.agg(F.max("k")).scalar()
     le = F.explode(F.array(*[F.lit(b) for b in bounds])).alias("le")
-    inc = r.select("entrypoint", "code", "k", "duration_s", le).filter(
+    inc = r.select(*by, "code", "k", "duration_s", le).filter(
         (F.col("le") == "+Inf") | (F.col("duration_s") <= F.col("le").cast("double"))
-    ).groupBy("entrypoint", "code", "le", "k").agg(F.count(F.lit(1)).alias("n"))
-    first = r.groupBy("entrypoint", "code").agg(F.min("k").alias("k0"))
+    ).groupBy(*by, "code", "le", "k").agg(F.count(F.lit(1)).alias("n"))
+    first = r.groupBy(*by, "code").agg(F.min("k").alias("k0"))
     dense = first.select(
-        "entrypoint", "code", F.explode(F.sequence("k0", end_k)).alias("k")
-    ).select("entrypoint", "code", "k", le)
-    j = dense.join(inc, ["entrypoint", "code", "le", "k"], "left")
-    w = Window.partitionBy("entrypoint", "code", "le").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+        *by, "code", F.explode(F.sequence("k0", end_k)).alias("k")
+    ).select(*by, "code", "k", le)
+    keys = [*by, "code", "le", "k"]
+    inc = inc.select(*[F.col(c).alias("inc_" + c) for c in keys], "n")
+    same = [F.col(c).eqNullSafe(F.col("inc_" + c)) for c in keys]
+    j = dense.join(inc, same, "left")
+    w = Window.partitionBy(*by, "code", "le").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     return j.select(
-        F.timestamp_micros(F.col("k") * F.lit(step_s * 1_000_000)).alias("t"), "entrypoint", "code", "le",
+        F.timestamp_micros(F.col("k") * F.lit(step_s * 1_000_000)).alias("t"), *by, "code", "le",
         F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("long").alias("count"),
     )
 
@@ -311,7 +322,7 @@ def pinger_checks(lines: DataFrame) -> DataFrame:
     passed = mark == "✓"
     return res.select(
         "file", "line_no",
-        F.to_timestamp(F.regexp_extract("line", PINGER_RESULT, 1), "yyyy-MM-dd HH:mm:ss").alias("ts"),
+        F.try_to_timestamp(F.concat(F.regexp_extract("line", PINGER_RESULT, 1), F.lit("Z"))).alias("ts"),
         F.col("run").cast("long").alias("run"), F.col("cycle").cast("long").alias("cycle"),
         F.regexp_extract("line", PINGER_RESULT, 4).alias("url"),
         F.regexp_extract("line", PINGER_RESULT, 5).cast("int").alias("status"),

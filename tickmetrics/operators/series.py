@@ -173,6 +173,11 @@ def instant(series: DataFrame, grid: Grid, lookback="300s") -> DataFrame:
     )
 
 
+def is_reset(before: Column, after: Column) -> Column:
+    """Whether a counter fell; NaN, which sorts above all numbers, is no fall."""
+    return (after < before) & ~F.isnan(before)
+
+
 def _prepared_counter(series: DataFrame, range_us: int) -> tuple[DataFrame, int]:
     """Non-stale samples in their chunks with neighbours, a row index, the
     reset drop and the running drop sum (all within the chunk partition, so
@@ -186,7 +191,7 @@ def _prepared_counter(series: DataFrame, range_us: int) -> tuple[DataFrame, int]
         F.lag("value").over(w).alias("prev_value"),
         F.row_number().over(w).alias("idx"),
     )
-    drop = F.when(F.col("value") < F.col("prev_value"), F.col("prev_value")).otherwise(F.lit(0.0))
+    drop = F.when(is_reset(F.col("prev_value"), F.col("value")), F.col("prev_value")).otherwise(F.lit(0.0))
     s = s.withColumn("drop", drop)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return s.withColumn("cum_drop", F.sum("drop").over(running)), width
@@ -252,7 +257,7 @@ def irate(series: DataFrame, grid: Grid, range_="300s") -> DataFrame:
         F.explode(_chunk_ks(grid, F.col("us"), hi, width)).alias("k"),
     )
     dt = (F.col("us") - F.col("prev_us")) / F.lit(1e6)
-    v = F.when(F.col("value") < F.col("prev_value"), F.col("value")).otherwise(F.col("value") - F.col("prev_value")) / dt
+    v = F.when(is_reset(F.col("prev_value"), F.col("value")), F.col("value")).otherwise(F.col("value") - F.col("prev_value")) / dt
     return ex.select("metric", "series", grid.t_col(F.col("k")).alias("t"), v.alias("value"))
 
 

@@ -91,12 +91,17 @@ def market_datasets(spark, root) -> dict[str, DataFrame]:
 
 def publish_market_datasets(spark, root, out=None) -> DataFrame:
     """Materialise the six datasets as Parquet tables and register each as a
-    view of its name (replacing any earlier view); report their row counts."""
+    view of its name; report their row counts.
+
+    Each call writes new folders and replaces the views last, so readers of an
+    earlier version are not disturbed.
+    """
     path = out or new_subdir(shared_dir(spark), "datasets")
     counts = []
     for name, df in market_datasets(spark, root).items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        stored = spark.read.parquet(f"{path}/{name}")
+        folder = new_subdir(path, name)
+        df.write.parquet(folder)
+        stored = spark.read.parquet(folder)
         stored.createOrReplaceTempView(name)
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
     return reduce(lambda a, b: a.unionByName(b), counts)
@@ -159,10 +164,11 @@ def cross_filtered_datasets(spark, root, symbols=("BTC-USDT", "ETH-USDT"),
 
     Default: two symbols, an eight-hour window, two strategies, a chart
     cross-filter on buy trades, and the hourly candles exempt from the time
-    filter.
+    filter.  The order book's sides are bids and asks, so the cross-filter
+    leaves it out.
     """
     cross = cross_filters if cross_filters is not None else {"side": ["buy"]}
-    excl = exclusions if exclusions is not None else {"ohlcv_1h": ["time"]}
+    excl = exclusions if exclusions is not None else {"ohlcv_1h": ["time"], "orderbook_depth": ["cross:side"]}
     filtered = apply_filters(market_datasets(spark, root), list(symbols), start, end, list(strategies), cross, excl)
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(

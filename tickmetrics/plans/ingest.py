@@ -149,6 +149,14 @@ def proxy_request_metrics(spark, root) -> DataFrame:
     return I.request_counters(req).orderBy("t", "entrypoint", "code", "le")
 
 
+def proxy_backend_metrics(spark, root) -> DataFrame:
+    """The same counters per router and per backend service, to see which backend is busy, slow or failing."""
+    req, _ = access_requests(spark, root)
+    names = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("name")) for k in ("router", "service")]))
+    req = req.select("start", "duration_ns", "duration_s", "status", names.alias("of")).select("*", "of.kind", "of.name")
+    return I.request_counters(req, by=("kind", "name")).select("t", "kind", "name", "code", "le", "count").orderBy("t", "kind", "name", "code", "le")
+
+
 def ingest_pinger_logs(spark, root) -> DataFrame:
     """Pinger log lines to one row per URL check with cycle and run."""
     return I.pinger_checks(read_table(spark, root, "pinger_logs")).orderBy("file", "line_no")
