@@ -166,6 +166,33 @@ def test_store_merge_is_idempotent(spark, scratch_dir):
     assert merged.filter(F.col("day") == dt.date(2026, 2, 27)).count() == 1
 
 
+def test_stopped_merge_changes_nothing(spark, scratch_dir, monkeypatch):
+    df = spark.createDataFrame([("m", "{}", T0 + dt.timedelta(days=d), float(d), False) for d in (0, 1)], SCHEMAS["samples"])
+    path = os.path.join(scratch_dir, "stopped-merge")
+    ST.store_samples(df, path)
+    more = df.withColumn("value", F.col("value") + 10)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(ST, "_list_batch", stop)
+        ST.store_samples(more, path)
+    assert sorted(r["value"] for r in ST.read_store(spark, path).collect()) == [0.0, 1.0]
+    assert ST.unused_partitions(spark, path).count() == 2
+    assert sorted(r["value"] for r in ST.store_samples(more, path).collect()) == [10.0, 11.0]
+
+
+def test_expired_days_leave_the_store(spark, scratch_dir):
+    df = spark.createDataFrame([("m", "{}", T0 + dt.timedelta(days=d), float(d), False) for d in range(4)], SCHEMAS["samples"])
+    path = os.path.join(scratch_dir, "expired-days")
+    ST.store_samples(df, path)
+    now = (T0 + dt.timedelta(days=4)).isoformat()
+    for _ in range(2):
+        assert sorted(r["value"] for r in ST.expire_days(spark, path, now, "2 days").collect()) == [2.0, 3.0]
+    assert sorted(r["value"] for r in ST.store_samples(df.filter("value = 0"), path).collect()) == [0.0, 2.0, 3.0]
+
+
 def test_export_fills_only_missing_labels(spark):
     df = spark.createDataFrame([("m", '{env="dev",job="x"}', T0, 1.0, False), ("m", '{job="y"}', T0, 1.0, True)],
                                SCHEMAS["samples"])

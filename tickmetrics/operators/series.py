@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmetrics.functions.labels import canonical_label_column, keep_labels, label_value, parse_labels
+from tickmetrics.functions.labels import canonical_label_column, keep_labels, label_value
 from tickmetrics.functions.timefns import ceil_div, floor_div, to_micros
 from tickmetrics.operators.sequence import time_chunk
 
@@ -290,23 +290,7 @@ def aggregate(v: DataFrame, op: str, by: list[str] | None = None) -> DataFrame:
     ``t, grp, value`` where ``grp`` is the canonical text of the by labels.
     ``max``/``min`` ignore NaN unless every value is NaN.
     """
-    by = list(by or [])
-    x = F.col("value")
-    nan = F.lit(float("nan"))
-    if op == "sum":
-        agg = F.sum(x)
-    elif op == "avg":
-        agg = F.avg(x)
-    elif op == "max":
-        agg = F.coalesce(F.max(F.when(~F.isnan(x), x)), F.when(F.count(F.lit(1)) > 0, nan))
-    elif op == "min":
-        agg = F.coalesce(F.min(F.when(~F.isnan(x), x)), F.when(F.count(F.lit(1)) > 0, nan))
-    elif op == "count":
-        agg = F.count(F.lit(1)).cast("double")
-    else:
-        raise ValueError(f"unknown aggregation {op!r}")
-    grp = keep_labels(F.col("series"), by)
-    return v.withColumn("grp", grp).groupBy("t", "grp").agg(agg.alias("value"))
+    return aggregate_many(v, [op], by).withColumnRenamed(op, "value")
 
 
 def binary(left: DataFrame, op: str, right: DataFrame) -> DataFrame:
@@ -416,28 +400,19 @@ def quantile_of_buckets(bk: Column, q: float, monotone: bool = False) -> Column:
 def reduce_series(v: DataFrame) -> DataFrame:
     """Per series over non-NaN values: n, last (greatest t), mean, max, p95.
 
-    ``p95`` is the sorted value at zero-based index ``round(0.95*(n-1))``; a
-    ``row_number`` over each series ranks values, and a series is one
-    series' points over the range, a bounded partition.
+    ``p95`` is the sorted value at zero-based index ``round(0.95*(n-1))``.
+    Ranks and reducers share one shuffle by series.
     """
-    ok = v.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    stats = ok.groupBy("series").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max_by("value", "t").alias("last"),
+    number = F.when(~F.isnan("value"), F.col("value"))
+    w = Window.partitionBy("series")
+    ranked = v.select("series", "t", number.alias("value")).select(
+        "*", (F.row_number().over(w.orderBy(F.col("value").asc_nulls_last())) - 1).alias("i"), F.count("value").over(w).alias("of"),
+    )
+    at_p95 = F.col("i") == F.floor(F.lit(0.95) * (F.col("of") - 1) + F.lit(0.5))
+    return ranked.groupBy("series").agg(
+        F.count("value").alias("n"),
+        F.max_by("value", F.when(F.col("value").isNotNull(), F.col("t"))).alias("last"),
         F.avg("value").alias("mean"),
         F.max("value").alias("max"),
+        F.max(F.when(at_p95, F.col("value"))).alias("p95"),
     )
-    w = Window.partitionBy("series").orderBy("value")
-    ranked = ok.select("series", "value", (F.row_number().over(w) - 1).alias("i"))
-    target = F.floor(F.lit(0.95) * (F.col("n") - 1) + F.lit(0.5)).cast("long")
-    p95 = ranked.join(stats.select("series", "n"), "series").filter(F.col("i") == target).select(
-        "series", F.col("value").alias("p95")
-    )
-    allseries = v.select("series").distinct()
-    return allseries.join(stats, "series", "left").join(p95, "series", "left").select(
-        "series", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "last", "mean", "max", "p95"
-    )
-
-
-def labels_map(series: Column) -> Column:
-    return parse_labels(series)

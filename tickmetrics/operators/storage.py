@@ -1,16 +1,18 @@
 """Day-partitioned sample storage: idempotent merge, export and retention.
 
-The stored table holds one row per series and timestamp, partitioned by the
-UTC day of the timestamp.  A batch is merged by rewriting only the day
-partitions it touches (dynamic partition overwrite), after the union of the
-stored and new rows of those days has been de-duplicated and checkpointed to
-the shared checkpoint folder; rewriting the same rows again changes nothing,
-so a stopped job can simply be rerun.
+A store holds one row per series and timestamp.  Every merge writes the days
+it touches anew, under its own batch name (``data/day=.../batch=...``), and
+then lists them in ``batches``.  Readers take each day from its latest listed
+batch, so a merge that stops halfway changes nothing and can be run again.  A
+day past its retention is listed as expired, without copying any data.  No
+function here deletes files: :func:`unused_partitions` names those that a
+store no longer reads.  One writer at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from tickmetrics.functions.labels import canonical_label_column, format_labels, parse_labels
 from tickmetrics.functions.timefns import to_micros, to_timestamp_literal
 from tickmetrics.operators.ingest import merge_missing
-from tickmetrics.session import cut_lineage
 
 US_PER_DAY = 86_400_000_000
 SAMPLE_COLUMNS = ["metric", "labels", "ts", "value", "stale"]
+STORED = "metric string, labels string, ts timestamp, value double, stale boolean, day date, batch string"
+BATCHES = "day date, batch string, state string"
 
 
 def utc_day(ts: Column) -> Column:
@@ -55,31 +58,77 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _batches(spark: SparkSession, table: str) -> DataFrame:
+    path = os.path.join(table, "batches")
+    return spark.read.schema(BATCHES).parquet(path) if _exists(spark, path) else spark.createDataFrame([], BATCHES)
+
+
+def _data(spark: SparkSession, table: str) -> DataFrame:
+    path = os.path.join(table, "data")
+    return spark.read.schema(STORED).parquet(path) if _exists(spark, path) else spark.createDataFrame([], STORED)
+
+
+def _latest(batches: DataFrame) -> DataFrame:
+    """Each day's latest batch; one small row per stored day."""
+    return batches.groupBy("day").agg(F.max("batch").alias("batch"), F.max_by("state", "batch").alias("state"))
+
+
+def _next_batch(spark: SparkSession, table: str) -> str:
+    """A name that sorts after all listed ones and that no stopped merge has used."""
+    last = _batches(spark, table).agg(F.max("batch")).first()[0]
+    return f"b{int(last[1:11]) + 1 if last else 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _list_batch(days: DataFrame, table: str, batch: str, state: str) -> None:
+    """The step that makes a batch visible: one file, so all its days appear at once."""
+    days.select("day", F.lit(batch).alias("batch"), F.lit(state).alias("state")).coalesce(1).write.mode("append").parquet(
+        os.path.join(table, "batches")
+    )
+
+
+def read_store(spark: SparkSession, table: str) -> DataFrame:
+    """The stored samples with their UTC ``day``."""
+    current = _latest(_batches(spark, table)).filter(F.col("state") == "stored").select("day", "batch")
+    return _data(spark, table).join(current, ["day", "batch"], "left_semi").select(*SAMPLE_COLUMNS, "day")
+
+
 def store_samples(samples: DataFrame, table: str) -> DataFrame:
-    """Merge ``samples`` into the day-partitioned table at ``table``.
+    """Merge ``samples`` into the store at ``table`` and return the stored rows.
 
     Late rows land in their own day's partition whenever they arrive.  Only
     the days present in the batch are read back and rewritten.
     """
     spark = samples.sparkSession
-    batch = normalise_samples(samples)
-    if _exists(spark, table):
-        days = [r["day"] for r in batch.select("day").distinct().collect()]
-        stored = spark.read.parquet(table).filter(F.col("day").isin(days)).select(*SAMPLE_COLUMNS, "day")
-        merged = one_per_series_ts(stored.drop("day").unionByName(batch.drop("day")))
-        merged = merged.withColumn("day", utc_day(F.col("ts")))
-    else:
-        merged = batch
-    # Reading and overwriting the same partitions needs the lineage cut first.
-    merged = cut_lineage(merged)
+    new = normalise_samples(samples)
+    if _exists(spark, os.path.join(table, "batches")):
+        stored = read_store(spark, table).join(new.select("day").distinct(), "day", "left_semi")
+        new = one_per_series_ts(stored.drop("day").unionByName(new.drop("day"))).withColumn("day", utc_day(F.col("ts")))
+    batch = _next_batch(spark, table)
     # No shuffle by day (that would put a whole day in one task): each task
     # writes its own rows, sorted so it opens one file per day it holds.
     (
-        merged.sortWithinPartitions("day", "metric", "labels", "ts")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").parquet(table)
+        new.withColumn("batch", F.lit(batch)).sortWithinPartitions("day", "metric", "labels", "ts")
+        .write.mode("append").partitionBy("day", "batch").parquet(os.path.join(table, "data"))
     )
-    return spark.read.parquet(table)
+    _list_batch(_data(spark, table).filter(F.col("batch") == batch).select("day").distinct(), table, batch, "stored")
+    return read_store(spark, table)
+
+
+def expire_days(spark: SparkSession, table: str, now, keep="30 days") -> DataFrame:
+    """Drop the days that lie wholly before ``now - keep`` from the store; returns what stays."""
+    horizon = utc_day(F.timestamp_micros(F.unix_micros(to_timestamp_literal(now)) - F.lit(to_micros(keep))))
+    old = _latest(_batches(spark, table)).filter((F.col("state") == "stored") & (F.col("day") < horizon))
+    _list_batch(old, table, _next_batch(spark, table), "expired")
+    return read_store(spark, table)
+
+
+def unused_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """``day, batch`` of the partitions that were replaced, expired or left by a stopped merge.
+
+    Their folders may be removed while no job reads or writes the store.
+    """
+    current = _latest(_batches(spark, table)).filter(F.col("state") == "stored")
+    return _data(spark, table).select("day", "batch").distinct().join(current, ["day", "batch"], "left_anti")
 
 
 def export_samples(stored: DataFrame, external: dict[str, str]) -> DataFrame:
@@ -102,37 +151,3 @@ def retained(samples: DataFrame, now, keep="30 days") -> DataFrame:
     if "day" in samples.columns:
         out = out.filter((F.col("day") >= utc_day(lo)) & (F.col("day") <= utc_day(now_col)))
     return out
-
-
-def expired_days(spark: SparkSession, table: str, now, keep="30 days") -> list[str]:
-    """Day-partition folders of ``table`` that lie wholly before the horizon."""
-    import datetime as dt
-
-    now_dt = dt.datetime.fromisoformat(str(now).replace("Z", "+00:00"))
-    horizon = (now_dt - dt.timedelta(microseconds=to_micros(keep))).date()
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("day="):
-            if dt.date.fromisoformat(name[4:]) < horizon:
-                out.append(os.path.join(table, name))
-    return out
-
-
-class OwnedTable:
-    """A table folder created by this run; only such folders are ever pruned."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def drop_expired_days(self, now, keep="30 days") -> list[str]:
-        """Delete the day partitions wholly older than ``now - keep``."""
-        jvm = self.spark.sparkContext._jvm
-        gone = expired_days(self.spark, self.path, now, keep)
-        for p in gone:
-            hp = jvm.org.apache.hadoop.fs.Path(p)
-            hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hp, True)
-        return gone

@@ -191,14 +191,14 @@ def export_samples(spark, root, external=None, out=None) -> DataFrame:
     return spark.read.parquet(path + "/export").select("metric", "labels", "ts", "value")
 
 
-def apply_retention(spark, root, now=DEFAULT_RETENTION_NOW, keep="30 days", out=None) -> DataFrame:
-    """Samples inside the retention horizon; expired days dropped from a store
-    that this job wrote itself."""
-    path = _out(spark, out, "retention")
+def apply_retention(spark, root, now=DEFAULT_RETENTION_NOW, keep="30 days", store=None) -> DataFrame:
+    """Samples inside the retention horizon; expired days are dropped from the sample store.
+
+    ``store`` is the folder of an existing store; without one the samples are stored first.
+    """
     samples = read_table(spark, root, "samples")
-    kept = ST.retained(samples, now, keep)
-    # The stored copy: written by this run, so its expired days may be removed.
-    store = ST.OwnedTable(spark, path + "/store")
-    _write_by_day(samples, "ts", store.path)
-    store.drop_expired_days(now, keep)
-    return kept
+    if store is None:
+        store = _out(spark, None, "retention")
+        ST.store_samples(samples, store)
+    ST.expire_days(spark, store, now, keep)
+    return ST.retained(samples, now, keep)

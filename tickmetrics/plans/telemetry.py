@@ -129,9 +129,9 @@ def reduce_series(spark, root, metric="container_memory_usage_bytes", grid=None)
 
 def rank_series(spark, root, metric="container_memory_usage_bytes", k: int = 5, grid=None) -> DataFrame:
     """Top k series by their peak over the range."""
-    red = S.reduce_series(Context(spark, root, grid).instant(metric)).filter(F.col("max").isNotNull())
+    v = Context(spark, root, grid).instant(metric).filter(~F.isnan("value"))
     # One row per series after the reduction, so a global top-k is small.
-    top = red.orderBy(F.col("max").desc(), F.col("series").asc()).limit(k)
+    top = v.groupBy("series").agg(F.max("value").alias("max")).orderBy(F.col("max").desc(), F.col("series").asc()).limit(k)
     w = Window.orderBy(F.col("max").desc(), F.col("series").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("series").alias("labels"), "max")
 
