@@ -10,6 +10,8 @@ which a map column cannot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,23 +129,26 @@ def drop_labels(canonical: Column, keys: list[str]) -> Column:
 DICTIONARY_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def canonical_label_column(df: DataFrame, text: str = "labels", out: str = "series") -> DataFrame:
-    """``df`` with ``out`` holding the canonical form of the label text in ``text``.
+def canonical_label_column(
+    df: DataFrame, text: str = "labels", out: str = "series", change: Callable[[Column], Column] = canonical_labels
+) -> DataFrame:
+    """``df`` with ``out`` holding the canonical form of the label text in ``text``,
+    or what another ``change`` makes of that text.
 
     Canonicalising (two regex passes, a sort and a fold per row) is done once
     per distinct label text rather than once per row: a table of samples
     holds many rows per series and few distinct texts.  The dictionary of
     distinct texts is built with a map-side partial aggregation.  One small
-    job measures it first; it is broadcast when its text (raw plus canonical,
-    at most twice the raw length) fits :data:`DICTIONARY_BROADCAST_BYTES`,
+    job measures it first; it is broadcast when its text (raw plus canonical)
+    fits :data:`DICTIONARY_BROADCAST_BYTES`,
     else joined with a shuffle (adaptive execution splits a hot text's
     partition).  ``text`` is replaced by ``out`` when the names are equal,
     else dropped and ``out`` appended.
     """
     texts = df.select(F.col(text).alias("_text")).distinct()
-    raw_bytes = texts.agg(F.coalesce(F.sum(F.length("_text")), F.lit(0)).alias("n")).first()["n"]
-    dictionary = texts.select("_text", canonical_labels(F.col("_text")).alias("_canon"))
-    side = F.broadcast(dictionary) if 2 * raw_bytes <= DICTIONARY_BROADCAST_BYTES else dictionary
+    dictionary = texts.select("_text", change(F.col("_text")).alias("_canon"))
+    size = dictionary.agg(F.coalesce(F.sum(F.octet_length("_text") + F.octet_length("_canon")), F.lit(0)).alias("n")).first()["n"]
+    side = F.broadcast(dictionary) if size <= DICTIONARY_BROADCAST_BYTES else dictionary
     joined = df.join(side, df[text].eqNullSafe(side["_text"]), "left")
     if out == text:
         cols = [F.col("_canon").alias(out) if c == text else F.col(c) for c in df.columns]

@@ -134,9 +134,8 @@ def unused_partitions(spark: SparkSession, table: str) -> DataFrame:
 def export_samples(stored: DataFrame, external: dict[str, str]) -> DataFrame:
     """Non-stale stored samples with external labels filling absent keys."""
     ext = F.create_map(*[x for k, v in sorted(external.items()) for x in (F.lit(k), F.lit(v))])
-    live = stored.filter(~F.col("stale"))
-    labels = format_labels(merge_missing(parse_labels(F.col("labels")), ext))
-    return live.select("metric", labels.alias("labels"), "ts", "value")
+    live = stored.filter(~F.col("stale")).select("metric", "labels", "ts", "value")
+    return canonical_label_column(live, "labels", "labels", lambda text: format_labels(merge_missing(parse_labels(text), ext)))
 
 
 def retained(samples: DataFrame, now, keep="30 days") -> DataFrame:
