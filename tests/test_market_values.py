@@ -66,3 +66,29 @@ def test_pivot_holds_all_volume(spark):
 
 def test_hourly_volume_type(spark):
     assert dict(market.ohlcv_hourly(spark, data_dir("sf0.001")).dtypes)["volume"] == "decimal(28,8)"
+
+
+def test_compare_strategies(spark):
+    # Made-up trades of three strategies, and one trade without a strategy.
+    rows = [("a", 10, 2, 1, 5.0), ("a", 10, 1, 3, None), ("b", 20, 1, -4, 9.0), ("c", 5, 2, None, None), (None, 9, 9, 9, 9.0)]
+    trades = spark.createDataFrame(rows, "strategy string, price int, quantity int, pnl int, latency_ms double").selectExpr(
+        "strategy", *[f"cast({c} as decimal(18,8)) {c}" for c in ("price", "quantity", "pnl")], "latency_ms"
+    )
+    got = [tuple(r) for r in M.compare_strategies(trades).orderBy("strategy").collect()]
+    assert got == [
+        ("a", D(4), 2, D(30), 5.0, 1.0, 1.0, 1.0, 0.0),
+        ("b", D(-4), 1, D(20), 9.0, 0.0, 0.0, 0.5, 1.0),
+        ("c", None, 1, D(10), None, None, 0.0, 0.0, None),
+    ]
+
+
+def test_drill_by(spark):
+    t = _trades(spark, [(0, "A", "buy", "10", "1"), (1, "A", "buy", None, "2"), (2, "A", "sell", "3", None), (3, "A", None, "2", "2")])
+    got = {tuple(r) for r in M.drill_by(t, "side").collect()}
+    assert got == {("buy", 2, D(3), D(10)), ("sell", 1, None, None), (None, 1, D(2), D(4))}
+
+
+def test_normalize_heatmap(spark):
+    cells = spark.createDataFrame([(1, "x", 10), (2, "x", 30), (3, "x", 15), (4, "x", None), (1, "flat", 7), (2, "flat", 7)], "t int, level string, q int")
+    got = {(r["level"], r["t"]): r["scaled"] for r in M.normalize_heatmap(cells, "t", ["level"], "q").collect()}
+    assert got == {("x", 1): 0.0, ("x", 2): 1.0, ("x", 3): 0.25, ("x", 4): None, ("flat", 1): None, ("flat", 2): None}
