@@ -29,6 +29,20 @@ def test_repeated_passage_stays_once(spark):
     assert removed >= 6 and [x for x in kept if x not in passage] == [*short, *lines("e", 6), "another end"]
 
 
+def test_blank_lines_inside_a_passage(spark):
+    paragraphs = lines("shared", 5, words=40)
+    texts = {
+        1: [*lines("a", 2), *"\n\n".join(paragraphs).split("\n"), "", *lines("b", 2)],
+        2: [*lines("c", 2), "", *"\n\n".join(paragraphs).split("\n"), "", *lines("d", 2)],
+        3: [*"\n \r\n\n".join(paragraphs).split("\n"), *lines("e", 2)],
+    }
+    docs = documents(spark, [(i, "\n".join(t), "s") for i, t in texts.items()])
+    got = {r["doc_id"]: (r["text"].split("\n"), r["removed_lines"]) for r in remove_repeated_passages(docs).collect()}
+    assert got == {
+        1: (texts[1], 0), 2: ([*lines("c", 2), "", "", *lines("d", 2)], 9), 3: (lines("e", 2), 13),
+    }
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = remove_repeated_passages(odd_docs)
     assert got.columns == [*odd_docs.columns, "removed_lines"]

@@ -4,7 +4,7 @@ Only lines that occur more than once can belong to a repeated passage.  A run of
 such lines is cut where the number of occurrences changes and where a rolling
 hash over neighbouring line hashes says so.  Both depend on the lines alone, so a
 passage is cut alike wherever it stands.  Chunks with equal text form a group;
-its first document keeps it.
+its first document keeps it.  Blank lines neither part a passage nor tell two apart.
 """
 
 from __future__ import annotations
@@ -20,14 +20,18 @@ WORDS = r"[^\x20\x09-\x0D]+"
 def repeated_chunks(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -> DataFrame:
     """The lines to remove from ``docs(doc_id, text)``: ``doc_id``, ``text_hash`` and ``lines`` (positions from 0).
 
-    Chunks count as repeated if their text is equal byte for byte to one in an
+    Chunks count as repeated if their lines, blank ones aside, are equal byte for byte to those in an
     earlier place (smaller ``doc_id``, nulls first, then earlier in the text).
-    Neighbouring repeated chunks go if they have ``min_words`` words together.
+    Neighbouring repeated chunks go if they have ``min_words`` words together,
+    with the blank lines between their lines.
     """
     of_doc = ["doc_id", "text_hash"]
+    numbered = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("place"), line.alias("line")))
+    # ``at`` counts the lines with words, ``place`` all lines.
     lines = docs.filter("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line")
-    ).filter("line <> ''").withColumn("hash", F.xxhash64("line"))
+        "doc_id", F.xxhash64("text").alias("text_hash"),
+        F.posexplode(F.filter(numbered, lambda x: x["line"].rlike(WORDS))).alias("at", "of_text"),
+    ).select(*of_doc, "at", "of_text.place", "of_text.line").withColumn("hash", F.xxhash64("line"))
     often = lines.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1")
     repeated = stored(lines.join(often, "hash"), "repeated-lines")
 
@@ -43,22 +47,25 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -
         .withColumn("cut", F.coalesce(cut, F.lit(True)).cast("int"))
         .withColumn("chunk", F.sum("cut").over(in_text))
         .groupBy(*of_doc, "chunk")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
+        .agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), F.min("place").alias("from"), F.max("place").alias("to"),
+            F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"),
+        )
         .withColumn("body", F.array_join(F.col("lines.line"), "\n"))
-        .select(*of_doc, "first", "last", "body", F.regexp_count("body", F.lit(WORDS)).alias("words"))
+        .select(*of_doc, "first", "last", "from", "to", "body", F.regexp_count("body", F.lit(WORDS)).alias("words"))
     )
     chunks = stored(chunks, "line-chunks")
     place = F.struct("doc_id", "text_hash", "first")
     groups = chunks.groupBy("body").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    later = chunks.join(groups, "body").filter(place != F.col("kept")).select(*of_doc, "first", "last", "words")
+    later = chunks.join(groups, "body").filter(place != F.col("kept")).select(*of_doc, "first", "last", "from", "to", "words")
 
     by_first = Window.partitionBy(*of_doc).orderBy("first")
     apart = F.coalesce(F.col("first") != F.lag("last").over(by_first) + 1, F.lit(True)).cast("int")
     return (
         later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_first))
-        .groupBy(*of_doc, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("words").alias("words"))
+        .groupBy(*of_doc, "run").agg(F.min("from").alias("from"), F.max("to").alias("to"), F.sum("words").alias("words"))
         .filter(F.col("words") >= min_words)
-        .groupBy(*of_doc).agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("lines"))
+        .groupBy(*of_doc).agg(F.flatten(F.collect_list(F.sequence("from", "to"))).alias("lines"))
     )
 
 
