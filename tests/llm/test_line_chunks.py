@@ -43,6 +43,16 @@ def test_blank_lines_inside_a_passage(spark):
     }
 
 
+def test_adjacent_passages_with_equal_counts(spark):
+    texts = {}
+    for i in range(0, 90, 3):
+        one, two = lines(f"one{i}", 4, words=20), lines(f"two{i}", 4, words=20)
+        texts |= {i: [*one, *two], i + 1: [f"start {i}", *one, f"end {i}"], i + 2: [f"begin {i}", *two, f"stop {i}"]}
+    docs = documents(spark, [(i, "\n".join(t), "s") for i, t in texts.items()])
+    got = {r["doc_id"]: r["text"].split("\n") for r in remove_repeated_passages(docs).collect()}
+    assert got == {i: t if i % 3 == 0 else [t[0], t[-1]] for i, t in texts.items()}
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = remove_repeated_passages(odd_docs)
     assert got.columns == [*odd_docs.columns, "removed_lines"]

@@ -1,9 +1,10 @@
 """Remove long passages that repeat across documents, by content-defined chunks of lines.
 
 Only lines that occur more than once can belong to a repeated passage.  A run of
-such lines is cut where the number of occurrences changes and where a rolling
-hash over neighbouring line hashes says so.  Both depend on the lines alone, so a
-passage is cut alike wherever it stands.  Chunks with equal text form a group;
+such lines is cut where the number of occurrences changes, before a line that does
+not always follow the same one, and where a rolling hash over neighbouring line
+hashes says so.  So the lines of a chunk stand together wherever they occur, and a
+passage is cut alike beside any other.  Chunks with equal text form a group;
 its first document keeps it.  Blank lines neither part a passage nor tell two apart.
 """
 
@@ -26,20 +27,29 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -
     with the blank lines between their lines.
     """
     of_doc = ["doc_id", "text_hash"]
-    numbered = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("place"), line.alias("line")))
+    text_lines = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("place"), line.alias("line")))
     # ``at`` counts the lines with words, ``place`` all lines.
-    lines = docs.filter("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"),
-        F.posexplode(F.filter(numbered, lambda x: x["line"].rlike(WORDS))).alias("at", "of_text"),
-    ).select(*of_doc, "at", "of_text.place", "of_text.line").withColumn("hash", F.xxhash64("line"))
-    often = lines.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1")
+    texts = docs.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.filter(text_lines, lambda x: x["line"].rlike(WORDS)).alias("worded")
+    )
+    lines = texts.select(*of_doc, F.posexplode("worded").alias("at", "of_text")).select(
+        *of_doc, "at", "of_text.place", "of_text.line"
+    ).withColumn("hash", F.xxhash64("line"))
+    # A text's first line follows null, whose hash is a value like any other.
+    hashes = F.transform("worded", lambda x: F.xxhash64(x["line"]))
+    follows = texts.select(hashes.alias("hashes")).select(
+        F.explode(F.arrays_zip(F.col("hashes").alias("hash"), F.concat(F.array(F.xxhash64(F.lit(None))), "hashes").alias("before"))).alias("pair")
+    ).select("pair.*").filter("hash is not null")
+    often = follows.groupBy("hash").agg(
+        F.count("*").alias("times"), (F.min("before") != F.max("before")).alias("after_others")
+    ).filter("times > 1")
     repeated = stored(lines.join(often, "hash"), "repeated-lines")
 
     in_text = Window.partitionBy(*of_doc).orderBy("at")
     rolled = F.xxhash64(F.lag("hash").over(in_text), "hash")
     cut = (
         (F.col("at") != F.lag("at").over(in_text) + 1) | (F.col("times") != F.lag("times").over(in_text))
-        | (F.pmod(rolled, F.lit(mean_lines)) == 0)
+        | F.col("after_others") | (F.pmod(rolled, F.lit(mean_lines)) == 0)
     )
     # Rows equal in id and text are one document here: one row for each of its lines.
     chunks = (
