@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.conftest import documents
-from tickmetrics.llm.mixing import mix_sources, mixed_documents
+from tickmetrics.llm.mixing import apportion, mix_sources, mixed_documents
 
 
 def targets(sizes, weights, share, most):
@@ -49,6 +49,37 @@ def test_taken_words_meet_the_targets(docs):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_small_sources_of_a_large_table_meet_their_targets(spark):
+    rows = [(i, "word " * 5000, "large") for i in range(400)]
+    rows += [(1000 * k + i, "word " * 10, f"small {k}") for k in range(1, 8) for i in range(k * k)]
+    rows.append((9000, "", "without words"))
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(documents(spark, rows), blocks=500).collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    # Blocks of the large source are longer than any small source.
+    assert len(target) == 9 and all(abs(taken[s] - target[s]) <= 0.04 * target[s] + 1 for s in target)
+
+
+def quotas_one_by_one(target, blocks):
+    """Every block in turn goes to the highest quotient."""
+    won = dict.fromkeys(target, 0)
+    for _ in range(blocks):
+        won[min(target, key=lambda s: (-target[s] / (2 * won[s] + 1), s))] += 1
+    return won
+
+
+def test_blocks_go_to_the_highest_quotients(spark):
+    target = {f"{i:03}": 50.0 + (i * i * 7919) % 997 for i in range(120)} | {"large": 400_000.5}
+    sources = spark.createDataFrame([(s, t, w) for w in (10, 70) for s, t in ((f"{w} {s}", t) for s, t in target.items())],
+                                    "line string, target double, block_words long")
+    got = {r["line"]: r["quota"] for r in apportion(sources).collect()}
+    want = {}
+    for w in (10, 70):
+        want |= quotas_one_by_one({f"{w} {s}": t for s, t in target.items()}, round(sum(target.values()) / w))
+    assert got == want
+
+
 def test_whole_documents_near_the_targets(docs):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns

@@ -2,7 +2,8 @@
 
 A source's documents lie in a seeded order on a line of words, cut into blocks
 of equal length.  The mix holds a fixed number of blocks; each goes to the
-source with the highest quotient ``target / (2 * blocks so far + 1)``.  A source
+source with the highest quotient ``target / (2 * blocks so far + 1)``.  Sources too
+small for that length share shorter blocks among themselves in the same way.  A source
 takes all its blocks as often as its quota holds them, and the rest from blocks
 in seeded order.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tickmetrics.session import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
+#: Blocks that a source and its target hold at least, unless blocks of one word are too long for that.
+LEAST_BLOCKS = 50
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
@@ -46,16 +49,31 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
     )
 
 
-def apportion(targets: DataFrame, blocks: int) -> DataFrame:
-    """Add ``quota``: each source's number of the mix's ``blocks`` by highest quotients."""
-    total = F.sum("target").over(Window.partitionBy())
-    seats = F.ceil(F.col("target") / total * blocks).cast("int") + 2
+def with_block_words(targets: DataFrame, longest: int) -> DataFrame:
+    """Add ``block_words``: ``longest``, halved until the source and its target hold ``LEAST_BLOCKS`` blocks."""
+    halvings = F.ceil(F.log2(F.lit(longest * LEAST_BLOCKS) / F.least("target", "source_size")))
+    shorter = F.floor(F.lit(longest) / F.pow(F.lit(2.0), F.greatest(halvings, F.lit(0))))
+    return targets.withColumn("block_words", F.when(F.col("target") > 0, F.greatest(shorter, F.lit(1))).otherwise(longest).cast("long"))
+
+
+def apportion(targets: DataFrame) -> DataFrame:
+    """Add ``quota``: each source's number of blocks by highest quotients among the sources with equal ``block_words``.
+
+    With ``n`` sources, quotas differ from ``target`` in blocks by a share of at
+    most ``n / 2`` in all blocks and by one half, so only the bids in between are ranked.
+    """
+    alike = Window.partitionBy("block_words")
+    total, spread = F.sum("target").over(alike), F.count("*").over(alike) / 2
+    share = F.col("target") / F.col("total")
+    sure = F.greatest(F.floor(share * (F.col("blocks") - F.col("spread")) - 1.5), F.lit(0))
     bids = (
-        targets.filter("target > 0").withColumn("seats", seats)
-        .select("line", "target", F.explode(F.sequence(F.lit(0), "seats")).alias("won"))
+        targets.filter("target > 0").withColumn("total", total).withColumn("spread", spread)
+        .withColumn("blocks", F.round(F.col("total") / F.col("block_words")))
+        .withColumn("sure", sure).withColumn("open", F.col("blocks") - F.sum("sure").over(alike))
+        .withColumn("won", F.explode(F.sequence("sure", F.ceil(share * (F.col("blocks") + F.col("spread")) + 1.5))))
     )
-    rank = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("won") + 1)).desc(), "line", "won"))
-    quotas = bids.withColumn("rank", rank).filter(F.col("rank") <= blocks).groupBy("line").agg(F.count("*").alias("quota"))
+    rank = F.row_number().over(alike.orderBy((F.col("target") / (2 * F.col("won") + 1)).desc(), "line", "won"))
+    quotas = bids.withColumn("rank", rank).groupBy("line").agg((F.first("sure") + F.count_if(F.col("rank") <= F.col("open"))).alias("quota"))
     return targets.join(quotas, "line", "left").fillna(0, ["quota"])
 
 
@@ -64,30 +82,32 @@ def _line(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
-def chosen_blocks(sources: DataFrame, block_words: int, most: float, seed: int) -> DataFrame:
+def chosen_blocks(sources: DataFrame, most: float, seed: int) -> DataFrame:
     """Every block of each source's line: ``passes`` over the whole line, whether the
     block is ``chosen`` once more, and the chosen words ``before`` it.
 
     There are about as many rows as the mix has blocks, whatever the input's size.
     """
+    block_words = F.col("block_words")
     on_line = F.ceil(F.col("source_size") / block_words)
     quota = F.least("quota", F.floor(on_line * F.lit(float(most))))
     seeded = Window.partitionBy("line").orderBy(F.xxhash64(F.lit(seed), "line", "block"), "block")
     before = Window.partitionBy("line").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return (
         sources.filter("source_size > 0")
-        .select("line", "source_size", on_line.alias("on_line"), quota.alias("quota"))
+        .select("line", "source_size", "block_words", on_line.alias("on_line"), quota.alias("quota"))
         .withColumn("passes", F.floor(F.col("quota") / F.col("on_line")))
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("on_line") - 1)))
         .withColumn("chosen", (F.row_number().over(seeded) <= F.col("quota") % F.col("on_line")).cast("long"))
-        .withColumn("held", F.least(F.lit(block_words), F.col("source_size") - F.col("block") * block_words))
+        .withColumn("held", F.least(block_words, F.col("source_size") - F.col("block") * block_words))
         .withColumn("before", F.coalesce(F.sum(F.col("chosen") * F.col("held")).over(before), F.lit(0)))
         .select("line", "block", "passes", "chosen", "before")
     )
 
 
-def with_words_taken(rows: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
+def with_words_taken(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``taken`` to rows that lie at ``start`` on their source's ``line`` and are ``length`` words long."""
+    block_words = F.col("block_words")
     last = F.greatest(F.col("start") + F.col("length") - 1, F.col("start"))
     first_of, last_of = (
         blocks.select("line", *[F.col(c).alias(f"{end}_{c}") for c in ("block", "passes", "chosen", "before")])
@@ -118,8 +138,9 @@ def mix_sources(
     each row of ``docs``, or with ``by_copy=False`` one for all rows equal in id,
     source and text, with their number in ``copies``.  A null source is a source
     of its own.  Nothing has over ``most`` times its size taken, and a source's
-    words differ from its target by about one block; ``blocks`` is the largest
-    number of blocks in the mix.  The same rows give the same mix however they are stored.
+    words differ from its target by about one block; the longest blocks are as
+    long as if the whole mix had ``blocks`` of them, and small sources have at
+    least some ``LEAST_BLOCKS`` shorter ones.  The same rows give the same mix however they are stored.
 
     A large source is not ordered in one task: its rows lie in cells by a seeded
     hash, each with about ``rows_per_cell`` rows, and only the cells' sums are added up.
@@ -135,8 +156,8 @@ def mix_sources(
     sizes = runs.groupBy("source", "line").agg(F.sum(length).alias("source_size"))
     targets = stored(source_targets(sizes, weights, share, most), "source-targets")
     words = targets.agg(F.sum("target")).first()[0] or 0
-    block_words = max(1, math.ceil(words / blocks))
-    sources = stored(apportion(targets, round(words / block_words)), "source-quotas")
+    longest = max(1, math.ceil(words / blocks))
+    sources = stored(apportion(with_block_words(targets, longest)), "source-quotas")
 
     cells = max(1, runs.count() // rows_per_cell)
     runs = runs.withColumn("length", length).withColumn(
@@ -146,8 +167,8 @@ def mix_sources(
     starts = (
         runs.groupBy("line", "cell").agg(F.sum("length").alias("words"))
         .withColumn("cell_start", cell_ends - F.col("words"))
-        .join(sources.select("line", "source_size", "target"), "line")
-        .select("line", "cell", "cell_start", "source_size", "target")
+        .join(sources.select("line", "source_size", "target", "block_words"), "line")
+        .select("line", "cell", "cell_start", "source_size", "target", "block_words")
     )
     within = Window.partitionBy("line", "cell").orderBy(F.xxhash64("text_hash", "doc_id", F.lit(seed)), "doc_id", "text_hash")
     placed = (
@@ -159,7 +180,7 @@ def mix_sources(
             placed.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
             .withColumn("start", F.col("start") + F.col("copy") * F.col("size")).withColumn("length", F.col("size"))
         )
-    return with_words_taken(placed, chosen_blocks(sources, block_words, most, seed), block_words).select(
+    return with_words_taken(placed, chosen_blocks(sources, most, seed)).select(
         "doc_id", "source", "text_hash", "size", "source_size", "target", "taken", *([] if by_copy else ["copies"])
     )
 
