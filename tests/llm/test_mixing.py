@@ -88,6 +88,13 @@ def test_whole_documents_near_the_targets(docs):
     assert all(abs(got[s] - want[s]) <= 0.15 * want[s] + 100 for s in want)
 
 
+@pytest.mark.parametrize("share", [0.4, 1.3])
+def test_long_documents_do_not_all_round_alike(spark, share):
+    # Every document spans hundreds of blocks, so about the same share of each is taken.
+    docs = documents(spark, [(i, f"{i} " * 2000, "s") for i in range(600)])
+    assert mixed_documents(docs, share=share).count() == pytest.approx(600 * share, rel=0.12)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = mix_sources(odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -185,15 +185,19 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, **parameters) -> DataFrame:
-    """``docs`` as the mix has them: whole documents, each as often as its taken words are nearest to.
+def mixed_documents(docs: DataFrame, seed: int = 17, **parameters) -> DataFrame:
+    """``docs`` as the mix has them: whole documents, as often as the mix takes their words.
 
-    A document of which the mix takes less than half is left out.  Documents
-    without words are no part of a mix by words and stay as they are.
+    A fraction of a document is rounded up or down by a seeded draw with that
+    chance, so the expected words of a source are those taken, however long its
+    documents are.  Documents without words are no part of a mix by words and
+    stay as they are.
     """
-    mix = mix_sources(docs, by_copy=False, **parameters).select(
+    times = F.col("taken") / (F.col("size") * F.col("copies"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed), "text_hash"), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    mix = mix_sources(docs, by_copy=False, seed=seed, **parameters).select(
         F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("text_hash").alias("mix_hash"),
-        F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / (F.col("size") * F.col("copies")))).cast("int").alias("mix_times"),
+        F.when(F.col("size") == 0, 1).otherwise(F.floor(times + draw)).cast("int").alias("mix_times"),
     ).filter("mix_times > 0")
     same = (
         F.xxhash64(docs["text"]).eqNullSafe(mix["mix_hash"]) & docs["doc_id"].eqNullSafe(mix["mix_id"])
