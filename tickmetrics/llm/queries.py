@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.llm import bpe, graph_search, line_chunks, mixing, near_text, near_vectors, quality, sharding, toxicity
+from tickmetrics.llm import (
+    bpe, fill_in_middle, graph_search, line_chunks, mixing, near_text, near_vectors, personal_data, quality, sharding, toxicity,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +82,30 @@ def near_texts_linked(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in 40 equal shards, and its shard if there were 41."""
     return sharding.shard_records(_table(spark, root, "documents"), [1.0] * 40).withColumn("law", F.lit("key"))
+
+
+def personal_data_places(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: counts of the frequent kinds, and all places as text."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    frequent = ["email", "ip", "card", "phone"]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def only(*kinds: str) -> Column:
+        return F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(only(kind)).cast("long").alias(f"n_{kind}") for kind in frequent],
+        F.sha2(listed(only(*frequent)).cast("binary"), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged to learn filling in its middle, with digests of the result and of the text rebuilt from it."""
+    done = fill_in_middle.fill_in_middle(_table(spark, root, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("fim.form"), F.col("fim.output"))
+    return done.select(
+        "doc_id", F.col("fim.chars").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2(F.col("fim.output").cast("binary"), 256).alias("output_sha256"), F.sha2(rebuilt.cast("binary"), 256).alias("restored_sha256"),
+    )
