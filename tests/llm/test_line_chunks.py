@@ -53,6 +53,17 @@ def test_adjacent_passages_with_equal_counts(spark):
     assert got == {i: t if i % 3 == 0 else [t[0], t[-1]] for i, t in texts.items()}
 
 
+def test_texts_of_very_many_lines(spark):
+    # Every fourth line is new, so there are very many runs to remove.
+    shared = [" ".join(f"line{i}word{k}" for k in range(20)) for i in range(20_000)]
+    other = [x if i % 4 else f"other {i}" for i, x in enumerate(shared)]
+    same = [f"short line {i % 50_000}" for i in range(200_000)]
+    docs = documents(spark, [(1, "\n".join(shared), "s"), (2, "\n".join(other), "s"), (3, "\n".join(same), "s"), (4, "\n".join(same), "s")])
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_passages(docs).collect()}
+    assert got[1] == ("\n".join(shared), 0) and got[4] == ("", 200_000)
+    assert got[2] == ("\n".join(other[::4]), 15_000)
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = remove_repeated_passages(odd_docs)
     assert got.columns == [*odd_docs.columns, "removed_lines"]

@@ -10,16 +10,17 @@ its first document keeps it.  Blank lines neither part a passage nor tell two ap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmetrics.llm.expressions import with_value
 from tickmetrics.session import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def repeated_chunks(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -> DataFrame:
-    """The lines to remove from ``docs(doc_id, text)``: ``doc_id``, ``text_hash`` and ``lines`` (positions from 0).
+    """The lines to remove from ``docs(doc_id, text)``: ``doc_id``, ``text_hash`` and ``runs`` (first and last position from 0, in order).
 
     Chunks count as repeated if their lines, blank ones aside, are equal byte for byte to those in an
     earlier place (smaller ``doc_id``, nulls first, then earlier in the text).
@@ -75,7 +76,7 @@ def repeated_chunks(docs: DataFrame, min_words: int = 50, mean_lines: int = 8) -
         later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_first))
         .groupBy(*of_doc, "run").agg(F.min("from").alias("from"), F.max("to").alias("to"), F.sum("words").alias("words"))
         .filter(F.col("words") >= min_words)
-        .groupBy(*of_doc).agg(F.flatten(F.collect_list(F.sequence("from", "to"))).alias("lines"))
+        .groupBy(*of_doc).agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("runs"))
     )
 
 
@@ -88,13 +89,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, mean_lines: i
     empty and blank texts are unchanged.
     """
     found = repeated_chunks(docs, min_words, mean_lines).select(
-        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), F.col("lines").alias("cut_lines")
+        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), F.col("runs").alias("cut_runs")
     )
-    lines = found["cut_lines"]
+    runs = found["cut_runs"]
     same = F.xxhash64(docs["text"]).eqNullSafe(found["cut_hash"]) & docs["doc_id"].eqNullSafe(found["cut_id"])
-    left = F.filter(F.split(docs["text"], "\n", -1), lambda _, i: ~F.array_contains(lines, i))
-    text = F.when(lines.isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
+
+    def between(x: Column) -> Column:
+        """The lines before, between and after the runs."""
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(x["runs"])), lambda i: F.slice(
+            x["lines"], F.coalesce(F.get(x["runs"], i - 1)["to"] + 2, F.lit(1)),
+            F.coalesce(F.get(x["runs"], i)["from"], F.size(x["lines"])) - F.coalesce(F.get(x["runs"], i - 1)["to"] + 1, F.lit(0)),
+        )))
+
+    left = with_value(F.struct(F.split(docs["text"], "\n", -1).alias("lines"), runs.alias("runs")), between)
+    removed = F.aggregate(runs, F.lit(0), lambda n, run: n + run["to"] - run["from"] + 1)
+    text = F.when(runs.isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     return docs.join(found, same, "left").select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
-        F.coalesce(F.size(lines), F.lit(0)).alias("removed_lines"),
+        F.coalesce(removed, F.lit(0)).alias("removed_lines"),
     )

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmetrics.llm.expressions import running_totals, with_value
+
 SPAN = "array<struct<start:long,kind_no:int,kind:string,end:long,score:double>>"
 #: Code points on either side of a match in which words count, up to the neighbouring match.
 NEARBY = 40
@@ -105,31 +107,6 @@ KINDS = (
 )
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often and wherever it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def running_totals(numbers: Column) -> Column:
-    """The sum up to and with each number, in blocks: extending an array copies it."""
-
-    def within(block: Column, before: Column) -> Column:
-        return F.aggregate(block, F.array(before), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
-
-    def total(n: Column) -> Column:
-        width = F.ceil(F.sqrt(F.size(n))).cast("int")
-
-        def block(done: Column, i: Column) -> Column:
-            return with_value(within(F.slice(n, i * width + 1, width), done["total"]), lambda sums: F.struct(
-                F.element_at(sums, -1).alias("total"), F.array_append(done["blocks"], F.slice(sums, F.lit(2), width)).alias("blocks"),
-            ))
-
-        start = F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<array<long>>").alias("blocks"))
-        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor((F.size(n) - 1) / width).cast("int")), start, block)["blocks"])
-
-    return with_value(numbers.cast("array<long>"), lambda n: F.when(F.size(n) > 0, total(n)).otherwise(n))
-
-
 def _spans(text: Column, kind: Kind, number: int) -> Column:
     """The confirmed matches of one kind, each with its place and score."""
 
