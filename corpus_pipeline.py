@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmetrics.llm.bpe import encode_documents
-from tickmetrics.llm.line_chunks import remove_repeated_passages
+from tickmetrics.llm.line_chunks import WORDS, remove_repeated_passages
 from tickmetrics.llm.mixing import mixed_documents
 from tickmetrics.llm.near_text import keep_one_per_group
 from tickmetrics.llm.queries import training_labels
@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages that repeat an earlier document's go, and documents of which nothing is left."""
-    cleaned = remove_repeated_passages(docs).filter("removed_lines = 0 or trim(text) <> ''")
+    cleaned = remove_repeated_passages(docs).filter((F.col("removed_lines") == 0) | F.col("text").rlike(WORDS))
     return cleaned.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
