@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import zlib
+from pathlib import Path
 
 import pytest
 
@@ -57,3 +59,38 @@ def test_records_keep_their_content(spark, archives):
     assert (rows["http://a/3"]["payload"], rows["http://a/3"]["record_type"]) == (b"\x00\xffbytes", "resource")
     assert rows["http://b/2"]["payload"] == b"only " * 100_000
     assert rows["http://b/3"]["payload"].startswith(b"cut")
+
+
+def members(data):
+    """The bytes that each gzip member holds, and what follows the last."""
+    found = []
+    while data:
+        unpacked = zlib.decompressobj(31)
+        found.append(unpacked.decompress(data))
+        data = unpacked.unused_data
+    return found
+
+
+def test_every_record_is_a_gzip_member(spark, archives):
+    out = convert_arc(spark, archives[0])
+    found = [m for file in Path(out.removeprefix("file:")).glob("part-*") for m in members(file.read_bytes()) if m]
+    assert len(found) == 6 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in found)
+
+
+def test_numbered_captures(spark, tmp_path):
+    ids = [-(1 << 63), -1, 7, 253402300800, 1 << 62, (1 << 63) - 1]
+
+    def page(i, payload):
+        return b"HTTP/1.1 200 OK\r\nX-Nth: %d\r\n\r\n" % i + payload
+
+    (tmp_path / "x.arc").write_bytes(opening(1, V1) + b"".join(
+        record(b"http://x/%d" % (i % 3), b"20010203040506", page(i, b"same" if i != 7 else b"other")) for i in reversed(ids)
+    ))
+    rows = {int(r["http_head"].split("X-Nth: ")[1].split()[0]): r for r in read_warc(spark, convert_arc(spark, str(tmp_path), order_field="x-nth")).collect()}
+    last = rows[ids[-1]]["record_id"]
+    assert {i: r["refers_to"] for i, r in rows.items()} == {i: None if i in (7, ids[-1]) else last for i in ids}
+
+
+def test_no_archives(spark, tmp_path):
+    (tmp_path / "empty.arc").write_bytes(b"")
+    assert read_warc(spark, convert_arc(spark, str(tmp_path))).count() == 0

@@ -16,6 +16,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
@@ -93,15 +94,26 @@ def _batches(records: Callable[[pd.Series, pd.Series], Iterator[dict]], columns:
     return run
 
 
-def _captures(paths: pd.Series, contents: pd.Series) -> Iterator[dict]:
-    for path, content in zip(paths, contents):
-        name = path.rsplit("/", 1)[-1]
-        for number, record in enumerate(arc_records(opened(content))):
-            digest = sha1_base32(record["payload"])
-            yield record | {
-                "record_id": str(uuid.uuid5(uuid.NAMESPACE_URL, f"{name} {number} {record['target_uri']} {digest}")),
-                "digest": digest, "length": len(record["payload"]),
-            }
+def _numbered(http_head: bytes, field: str) -> int | None:
+    """The number in an HTTP header field; None if there is none of up to 64 bits."""
+    found = re.search(rb"^" + re.escape(field.encode()) + rb":[ \t]*(-?[0-9]{1,19})[ \t]*\r?$", http_head, re.IGNORECASE | re.MULTILINE)
+    number = int(found[1]) if found else None
+    return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
+
+
+def _captures(order_field: str | None) -> Callable[[pd.Series, pd.Series], Iterator[dict]]:
+    def captures(paths: pd.Series, contents: pd.Series) -> Iterator[dict]:
+        for path, content in zip(paths, contents):
+            name = path.rsplit("/", 1)[-1]
+            for number, record in enumerate(arc_records(opened(content))):
+                digest = sha1_base32(record["payload"])
+                yield record | {
+                    "record_id": str(uuid.uuid5(uuid.NAMESPACE_URL, f"{name} {number} {record['target_uri']} {digest}")),
+                    "digest": digest, "length": len(record["payload"]),
+                    "nth": order_field and _numbered(record["http_head"], order_field),
+                }
+
+    return captures
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +121,7 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _warc_value() -> Column:
-    """A whole WARC record except for the two line ends after it."""
+    """A whole WARC record with the two line ends after it."""
     revisit = F.col("refers_to").isNotNull()
     http = F.length("http_head") > 0
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
@@ -130,27 +142,43 @@ def _warc_value() -> Column:
         F.concat(F.lit("Content-Type: "), F.when(http, "application/http; msgtype=response").otherwise(F.col("media_type"))),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     )
-    return F.concat(F.concat(lines, F.lit(CRLF * 2)).cast("binary"), block).cast("string")
+    return F.concat(F.concat(lines, F.lit(CRLF * 2)).cast("binary"), block, F.lit(CRLF * 2).cast("binary"))
+
+
+def _compressed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every record as a gzip member of its own, so that readers can begin at any of them; several to a row."""
+    for batch in batches:
+        members, size = [], 0
+        for record in batch["value"]:
+            members.append(gzip.compress(record, 6, mtime=0))
+            size += len(members[-1])
+            if size > BATCH_BYTES:
+                yield pd.DataFrame({"value": [b"".join(members)]})
+                members, size = [], 0
+        if members:
+            yield pd.DataFrame({"value": [b"".join(members)]})
 
 
-def convert_arc(spark: SparkSession, arc_path: str, out: str | None = None) -> str:
+def convert_arc(spark: SparkSession, arc_path: str, out: str | None = None, order_field: str | None = None) -> str:
     """Convert all ARC files at ``arc_path`` to compressed WARC files in a new folder, whose path is returned.
 
     Of captures with equal payloads (empty ones too) the latest becomes the
     response, with ties going to the greater URL and identifier; the others
-    become revisits, which hold the HTTP head alone.  Only digests and identifiers
+    become revisits, which hold the HTTP head alone.  Dates have whole seconds;
+    where a crawler has numbered its captures in an HTTP header field, name it as
+    ``order_field``, and the greatest number is the latest (those without one come first).  Only digests and identifiers
     are compared between files; the payloads go straight from file to file.
     """
     out = out or new_subdir(shared_dir(spark), "warc")
     found = stored(
         _files(spark, arc_path).mapInPandas(
-            _batches(_captures, ["record_id", "digest", "date", "target_uri"]),
-            "record_id string, digest string, date string, target_uri string",
+            _batches(_captures(order_field), ["record_id", "digest", "nth", "date", "target_uri"]),
+            "record_id string, digest string, nth long, date string, target_uri string",
         ),
         "captures",
     )
     latest = found.groupBy("digest").agg(
-        F.max(F.struct("date", "target_uri", "record_id")).alias("latest"), F.count("*").alias("n")
+        F.max(F.struct("nth", "date", "target_uri", "record_id")).alias("latest"), F.count("*").alias("n")
     ).filter("n > 1").select("digest", F.col("latest.record_id").alias("refers_to"))
     revisits = stored(
         found.join(latest, "digest").filter("record_id <> refers_to").select("record_id", "refers_to"), "revisits"
@@ -160,11 +188,12 @@ def convert_arc(spark: SparkSession, arc_path: str, out: str | None = None) -> s
         "ip_address": "string", "media_type": "string", "http_head": "binary", "payload": "binary", "truncated": "boolean",
     }
     captures = _files(spark, arc_path).mapInPandas(
-        _batches(_captures, list(columns)), ", ".join(f"{c} {t}" for c, t in columns.items())
+        _batches(_captures(None), list(columns)), ", ".join(f"{c} {t}" for c, t in columns.items())
     )
-    captures.join(revisits, "record_id", "left").select(_warc_value().alias("value")).write.option(
-        "lineSep", CRLF * 2
-    ).option("compression", "gzip").text(out)
+    # Rows end with an empty member, whose bytes are these characters in the encoding named.
+    captures.join(revisits, "record_id", "left").select(_warc_value().alias("value")).mapInPandas(_compressed, "value binary").select(
+        F.col("value").cast("string")
+    ).write.option("encoding", "ISO-8859-1").option("lineSep", gzip.compress(b"", mtime=0).decode("latin-1")).text(out)
     return out
 
 
