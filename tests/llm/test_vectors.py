@@ -46,6 +46,23 @@ def test_search_finds_the_nearest(table):
     assert hits / (20 * len(found)) >= 0.95
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_search_of_a_large_shard(spark, spread):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(40, 32))[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 32))
+    vectors *= np.exp(rng.normal(size=(6000, 1)) * spread) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    df = spark.createDataFrame([(i, v.tolist(), "x", "y") for i, v in enumerate(vectors)], SCHEMA)
+    found = {}
+    for r in graph_search.nearest(df, df.filter("vec_id % 40 = 0")).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for query, near in found.items():
+        order = np.argsort(-(vectors @ vectors[query]))[:21]
+        hits += len(near & {i for i in order if i != query})
+    assert len(found) == 150 and hits / (20 * 150) >= 0.95
+
+
 def test_search_of_small_and_empty_tables(spark, table):
     df, _ = table
     small = df.filter("vec_id < 4")

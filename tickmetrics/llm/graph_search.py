@@ -6,7 +6,8 @@ fixed width.  All steps work on many vectors at once: a layer grows by batches
 whose members search what is there already, and queries walk it together.
 
 Largest inner product becomes nearest neighbour by one more component that gives
-all vectors of a shard the same length; queries have 0 there.
+all vectors of a shard the same length; queries have 0 there.  Where that component
+outweighs the others, a search goes astray, so a shard holds vectors of like length.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from tickmetrics.session import stored
 
 LINKS = 16
 BUILD_WIDTH, SEARCH_WIDTH = 64, 160
-MAX_SHARD_ROWS = 1 << 18
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1 << 14, 1 << 18
+#: Vectors of a shard differ in length by this factor at most; those shorter than all ranges share the last one.
+LENGTH_RATIO, LENGTH_RANGES = 1.5, 10
 QUERY_ROWS = 1 << 14
 #: Nodes whose neighbours are looked at together in one step of a walk.
 STEP_NODES = 4
@@ -45,18 +48,18 @@ def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.n
     A query ends when the ``width`` best nodes it has met were all looked at.
     """
     n, out_nodes, out_scores = len(links), [], []
-    at_once = max(1, (1 << 22) // max(n, 1))
+    # One byte per query and node: what has been met.
+    at_once = min(1024, max(1, (1 << 25) // max(n, 1)))
     for i in range(0, len(queries), at_once):
         q, s = queries[i : i + at_once], start[i : i + at_once]
         rows = np.arange(len(q))[:, None]
-        met = np.zeros((len(q), n), dtype=np.int32)
+        met = np.zeros((len(q), n), dtype=np.uint8)
         nodes = np.full((len(q), width), -1, dtype=np.int64)
         scores = np.full((len(q), width), -np.inf)
         looked = np.ones((len(q), width), dtype=bool)
         nodes[:, : s.shape[1]], looked[:, : s.shape[1]] = s, False
         scores[:, : s.shape[1]] = np.einsum("qsd,qd->qs", points[s], q)
         met[rows, s] = 1
-        stamp = 2
         while not looked.all():
             ahead = _top(np.where(looked, -np.inf, scores), STEP_NODES)
             going = ~np.take_along_axis(looked, ahead, 1)
@@ -65,11 +68,10 @@ def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.n
             near = np.where(going[:, :, None], near, -1).reshape(len(q), -1)
             new = (near >= 0) & (met[rows, near] == 0)
             # A node reached twice in this step counts where its stamp stayed.
-            stamps = stamp + np.arange(near.shape[1], dtype=np.int32)
+            stamps = np.arange(1, near.shape[1] + 1, dtype=np.uint8)
             r, c = np.nonzero(new)
             met[r, near[r, c]] = stamps[c]
             new[r, c] = met[r, near[r, c]] == stamps[c]
-            stamp += near.shape[1]
             r, c = np.nonzero(new)
             found = np.full(near.shape, -np.inf)
             found[r, c] = np.einsum("nd,nd->n", points[near[r, c]], q[r])
@@ -91,7 +93,8 @@ def spread_out(points: np.ndarray, near: np.ndarray, scores: np.ndarray, most: i
     """
     order = _top(np.where(near >= 0, scores, -np.inf), near.shape[1])
     near, scores = np.take_along_axis(near, order, 1), np.take_along_axis(scores, order, 1)
-    between = np.einsum("nad,nbd->nab", points[near], points[near], optimize=True)
+    vectors = points[near]
+    between = vectors @ vectors.transpose(0, 2, 1)
     chosen = np.zeros(near.shape, dtype=bool)
     for c in range(near.shape[1]):
         hidden = (chosen[:, :c] & (between[:, c, :c] > scores[:, c, None])).any(axis=1)
@@ -238,14 +241,29 @@ def _search(length: int, k: int, width: int):
     return search
 
 
-def build_index(vectors: DataFrame, count: int, length: int) -> tuple[DataFrame, int]:
-    """One row per shard with its graph, and the number of shards.
+def deal_to_shards(vectors: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """``vectors`` with their ``shard``, and the number of shards.
 
-    Shards grow with the square root of the table, up to ``MAX_SHARD_ROWS``, so
-    that neither one shard nor the number of shards to be searched grows too fast.
+    A search costs about the same in a shard of any size, and every query goes to
+    every shard; so shards are as large as one task can build in good time.
     """
-    shards = max(1, math.ceil(math.sqrt(count) / 16), math.ceil(count / MAX_SHARD_ROWS))
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    sized = vectors.withColumn("size", size)
+    longest = sized.agg(F.max("size")).first()[0] or 1.0
+    part = F.least(F.floor(F.log(F.lit(longest) / F.col("size")) / math.log(LENGTH_RATIO)), F.lit(LENGTH_RANGES - 1))
+    ranged = sized.withColumn("range", part)
+    rows = min(MAX_SHARD_ROWS, max(MIN_SHARD_ROWS, round(count ** (2 / 3))))
+    shard, shards = F.lit(0).cast("long"), 0
+    for r in ranged.groupBy("range").count().orderBy("range").collect():
+        parts = math.ceil(r["count"] / rows)
+        shard = F.when(F.col("range") == r["range"], shards + F.pmod(F.xxhash64("vec_id"), F.lit(parts))).otherwise(shard)
+        shards += parts
+    return ranged.withColumn("shard", shard).select("vec_id", "embedding", "shard"), max(shards, 1)
+
+
+def build_index(vectors: DataFrame, count: int, length: int) -> tuple[DataFrame, int]:
+    """One row per shard with its graph, and the number of shards."""
+    dealt, shards = deal_to_shards(vectors, count)
     schema = "shard long, ids binary, copies binary, vectors binary, links binary"
     return stored(dealt.groupBy("shard").applyInPandas(_build(length), schema), "graph-shards"), shards
 
