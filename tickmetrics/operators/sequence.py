@@ -92,3 +92,51 @@ def ordered_neighbours(
     if index:
         out.append((F.col("_n_off") + F.col("_rn")).alias(index))
     return joined.select(*out)
+
+
+def latest_before(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, chunk_us: int) -> DataFrame:
+    """``probes`` with ``fact``, the key's latest row of ``facts`` at or before each probe.
+
+    ``at`` is a column of whole microseconds in both tables, and ``fact`` a struct of
+    the other columns of ``facts``, null where there is none yet.  ``last_fact_at`` tells until when
+    the key has facts at all.  Both tables are cut by key and time; a chunk needs from
+    the earlier ones only their last fact, so no range is joined and a busy key
+    spreads over many tasks.
+    """
+    keys = list(keys)
+    own = [c for c in probes.columns if c not in (*keys, at)]
+    fact = F.struct(*[c for c in facts.columns if c not in (*keys, at)])
+    rows = facts.select(*keys, at, fact.alias("_fact")).unionByName(
+        probes.select(*keys, at, F.struct(F.lit(True).alias("_"), *own).alias("_probe")), allowMissingColumns=True
+    ).withColumn("_chunk", F.floor(F.col(at) / F.lit(chunk_us)))
+    # Of rows at the same time, facts come first.
+    upto = Window.partitionBy(*keys, "_chunk").orderBy(at, F.col("_probe").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumn("_here", F.last("_fact", ignorenulls=True).over(upto)).filter("_probe is not null")
+    fact_at = F.when(F.col("_fact").isNotNull(), F.col(at))
+    chunks = rows.groupBy(*keys, "_chunk").agg(F.max_by("_fact", fact_at).alias("_last"), F.max(fact_at).alias("_last_at"))
+    of_key = Window.partitionBy(*keys)
+    before = of_key.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(
+        *keys, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carried"), F.max("_last_at").over(of_key).alias("last_fact_at"),
+    )
+    return within.join(carried, [*keys, "_chunk"]).select(
+        *keys, at, *[F.col("_probe")[c].alias(c) for c in own], F.coalesce("_here", "_carried").alias("fact"), "last_fact_at"
+    )
+
+
+def count_before(
+    marks: DataFrame, events: DataFrame, keys: Sequence[str], at: str, chunk_us: int, weight: Column | int = 1
+) -> DataFrame:
+    """``marks`` with ``count_before``: how many of the key's ``events`` lie before each mark, not at it.
+
+    ``at`` is a column of whole microseconds in both, and a row of ``events`` stands for ``weight`` of them.  The difference of two marks is the number of events
+    between them, whatever the length of the interval and however many others overlap it.
+    """
+    own = [c for c in marks.columns if c not in (*keys, at)]
+    rows = events.groupBy(*keys, at).agg(F.sum(F.lit(weight)).alias("_n")).unionByName(
+        marks.select(*keys, at, F.struct(F.lit(True).alias("_"), *own).alias("_mark")), allowMissingColumns=True
+    ).withColumn("_later", F.col("_mark").isNull())
+    counted = ordered_neighbours(rows, keys, [at, "_later"], F.floor(F.col(at) / F.lit(chunk_us)), running_sums=["_n"])
+    return counted.filter("_mark is not null").select(
+        *keys, at, *[F.col("_mark")[c].alias(c) for c in own], F.coalesce("cum__n", F.lit(0)).alias("count_before")
+    )

@@ -51,7 +51,7 @@ def normalise_samples(samples: DataFrame) -> DataFrame:
     return one_per_series_ts(canon).withColumn("day", utc_day(F.col("ts")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,12 +60,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _batches(spark: SparkSession, table: str) -> DataFrame:
     path = os.path.join(table, "batches")
-    return spark.read.schema(BATCHES).parquet(path) if _exists(spark, path) else spark.createDataFrame([], BATCHES)
+    return spark.read.schema(BATCHES).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], BATCHES)
 
 
 def _data(spark: SparkSession, table: str) -> DataFrame:
     path = os.path.join(table, "data")
-    return spark.read.schema(STORED).parquet(path) if _exists(spark, path) else spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], STORED)
 
 
 def _latest(batches: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def store_samples(samples: DataFrame, table: str) -> DataFrame:
     """
     spark = samples.sparkSession
     new = normalise_samples(samples)
-    if _exists(spark, os.path.join(table, "batches")):
+    if path_exists(spark, os.path.join(table, "batches")):
         stored = read_store(spark, table).join(new.select("day").distinct(), "day", "left_semi")
         new = one_per_series_ts(stored.drop("day").unionByName(new.drop("day"))).withColumn("day", utc_day(F.col("ts")))
     batch = _next_batch(spark, table)
@@ -122,6 +122,11 @@ def expire_days(spark: SparkSession, table: str, now, keep="30 days") -> DataFra
     return read_store(spark, table)
 
 
+def expired_days(spark: SparkSession, table: str) -> DataFrame:
+    """The ``day`` of all partitions that have ever expired."""
+    return _batches(spark, table).filter(F.col("state") == "expired").select("day").distinct()
+
+
 def unused_partitions(spark: SparkSession, table: str) -> DataFrame:
     """``day, batch`` of the partitions that were replaced, expired or left by a stopped merge.
 

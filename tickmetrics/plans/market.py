@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import filter_in, time_range, to_micros
+from tickmetrics.operators import execution as X
 from tickmetrics.operators import market as M
 from tickmetrics.sources.tables import distinct_rows, read_table
 
@@ -207,3 +208,28 @@ def restrict_rows_by_grants(spark, root, role="desk_alt") -> DataFrame:
     """Trades visible to one role under the symbol grants."""
     grants = read_table(spark, root, "symbol_grants")
     return M.restrict_rows(_trades(spark, root), grants, role).select(*TRADE_COLUMNS)
+
+
+def trade_markouts(spark, root, horizons_s=(0, 1, 10, 60)) -> DataFrame:
+    """How the mid price stood against the trades of each symbol and strategy at once and some seconds later."""
+    quotes = X.mid_quotes(M.spreads(read_table(spark, root, "orderbook_snapshots")))
+    return X.markouts(_trades(spark, root), quotes, horizons_s).orderBy("symbol", "strategy", "horizon_s")
+
+
+def strategy_drawdowns(spark, root) -> DataFrame:
+    """The worst fall of each strategy's running PnL from its earlier high, and when it recovered."""
+    return X.drawdowns(_trades(spark, root)).orderBy("strategy")
+
+
+def return_correlations(spark, root, width="1 minute") -> DataFrame:
+    """Correlation of price returns between every two symbols."""
+    candles = M.ohlcv(_trades(spark, root), width)
+    return X.correlations(X.log_returns(candles, width)).orderBy("symbol_a", "symbol_b")
+
+
+def feed_gaps(spark, root, max_silence="60s") -> DataFrame:
+    """Stretches in which a symbol's trades or order book went silent."""
+    trades = _trades(spark, root).select(F.lit("trades").alias("feed"), "symbol", "timestamp")
+    book = read_table(spark, root, "orderbook_snapshots").select("symbol", "timestamp").distinct()
+    events = trades.unionByName(book.select(F.lit("orderbook_snapshots").alias("feed"), "symbol", "timestamp"))
+    return X.silent_stretches(events, max_silence).orderBy("feed", "symbol", "gap_start")
