@@ -57,7 +57,8 @@ def downsample(spark: SparkSession, samples_path: str, summaries_path: str, widt
     samples = samples.join(expired_days(spark, samples_path), "day", "left_anti")
     store = Store(spark, summaries_path)
     change = Change(store, f"summaries-{uuid.uuid4().hex}")
-    change.write("summaries", summarise(samples, width), floor_div(F.unix_micros("bucket"), US_PER_DAY))
+    days = [r["day"] for r in samples.select(F.unix_date("day").cast("long").alias("day")).distinct().collect()]
+    change.write("summaries", summarise(samples, width), floor_div(F.unix_micros("bucket"), US_PER_DAY), days)
     change.commit()
     stored = store.read("summaries", store.snapshot().get("summaries", {}))
     return with_increase(stored if stored is not None else summarise(samples.limit(0), width))

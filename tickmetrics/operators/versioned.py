@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickmetrics.operators.storage import path_exists
 
@@ -36,7 +37,10 @@ class Store:
 
     def snapshot(self) -> dict[str, dict[int, str]]:
         """Per table the folder of each part: one entry for every hour or day stored."""
-        latest = self.log().filter("part is not null").groupBy("table", "part").agg(F.max_by("folder", "version").alias("folder"))
+        log = self.log()
+        # A change that begins the store afresh has a row without a table.
+        begun = log.filter("table is null and folder is not null").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        latest = log.filter((F.col("version") >= begun) & F.col("part").isNotNull()).groupBy("table", "part").agg(F.max_by("folder", "version").alias("folder"))
         found: dict[str, dict[int, str]] = {}
         for r in latest.collect():
             found.setdefault(r["table"], {})[r["part"]] = r["folder"]
@@ -50,30 +54,32 @@ class Store:
 
 
 class Change:
-    """New parts of a store's tables, invisible until :meth:`commit`."""
+    """New parts of a store's tables, invisible until :meth:`commit`.
 
-    def __init__(self, store: Store, name: str) -> None:
-        self.store, self.name = store, name
+    ``afresh`` begins the store anew: nothing that earlier changes stored stays.
+    """
+
+    def __init__(self, store: Store, name: str, afresh: bool = False) -> None:
+        self.store, self.name, self.afresh = store, name, afresh
         self.version = (store.log().agg(F.max("version")).first()[0] or 0) + 1
         self.folder = f"{self.version:010d}-{uuid.uuid4().hex[:8]}"
-        self.before, self.parts = store.snapshot(), {}
+        self.before, self.parts = {} if afresh else store.snapshot(), {}
 
     def earlier(self, table: str, parts: list[int]) -> DataFrame | None:
         """What the store holds of ``parts`` before this change."""
         return self.store.read(table, self.before.get(table, {}), parts)
 
-    def write(self, table: str, rows: DataFrame, part: Column) -> DataFrame:
-        """Store ``rows`` as the whole content of the parts they fall into; returns them as stored.
+    def write(self, table: str, rows: DataFrame, part: Column, parts: list[int]) -> DataFrame:
+        """Store ``rows`` as the whole content of ``parts``, in each of which some fall; returns them as stored.
 
-        Tasks sort by part instead of shuffling by it, so many write a large part.
+        Rows of a part come together in few files, but a large part is divided among tasks.
         """
         path = os.path.join(self.store.path, "data", table, self.folder)
-        rows.withColumn("part", part).sortWithinPartitions("part").write.partitionBy("part").parquet(path)
-        written = self.store.spark.read.schema(rows.schema.add("part", "long")).parquet(path)
-        self.parts[table] = [r["part"] for r in written.select("part").distinct().collect()]
-        return written.drop("part")
+        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        self.parts[table] = parts
+        return self.store.spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("part", T.LongType())])).parquet(path).drop("part")
 
     def commit(self) -> None:
         rows = [(self.name, self.version, table, part, self.folder) for table, parts in self.parts.items() for part in parts]
-        rows = rows or [(self.name, self.version, None, None, None)]
+        rows.append((self.name, self.version, None, None, self.folder if self.afresh else None))
         self.store.spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(os.path.join(self.store.path, "log"))

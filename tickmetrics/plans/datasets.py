@@ -3,17 +3,20 @@ parameterised SQL over those datasets."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.functions.timefns import to_timestamp_literal
+from tickmetrics.functions.timefns import floor_div, time_bucket, to_timestamp_literal
 from tickmetrics.operators import market as M
 from tickmetrics.operators.storage import utc_day
+from tickmetrics.operators.versioned import Change, Store
 from tickmetrics.plans import market as plans
 from tickmetrics.session import cut_lineage, new_subdir, shared_dir
-from tickmetrics.sources.tables import SCHEMAS, read_table
+from tickmetrics.sources.tables import SCHEMAS, distinct_rows, read_table
 
 # Per market table: time column, identity columns (None = whole row, [] =
 # keep every row) and the columns a usable row must have.
@@ -89,22 +92,83 @@ def market_datasets(spark, root) -> dict[str, DataFrame]:
     }
 
 
+def _hour(ts: str) -> Column:
+    """Hours since the epoch, by which stored datasets are divided; -1 for rows without a time."""
+    return F.coalesce(floor_div(F.unix_micros(ts), 3_600_000_000), F.lit(-1))
+
+
+def _store_datasets(change: Change, tables: dict[str, DataFrame]) -> None:
+    """Bring the hours up to date into which rows of the four market ``tables`` fall, in all datasets that come from them.
+
+    Candles and order counts are made anew from the stored rows of those hours.
+    Depth is a sum, to which that of the new rows is added.
+    """
+    def merge(name: str, new: DataFrame, ts: str, settle: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[int]]:
+        hours = [r["hour"] for r in new.select(_hour(ts).alias("hour")).distinct().collect()]
+        old = change.earlier(name, hours)
+        return change.write(name, settle(new if old is None else old.unionByName(new)), _hour(ts), hours), hours
+
+    trades, hours = merge("trades_raw", tables["trades"], "timestamp", lambda rows: distinct_rows(rows, "trades"))
+    minutes = change.write("ohlcv_1m", M.ohlcv(trades, "1 minute"), _hour("bucket"), hours)
+    change.write("ohlcv_1h", M.rollup_ohlcv(minutes, "1 hour"), _hour("bucket"), hours)
+    level = ["symbol", "time_bucket", "price_level", "side"]
+    depth = tables["orderbook_snapshots"].select(time_bucket("1 second", "timestamp").alias("time_bucket"), "symbol", "price_level", "side", F.col("quantity").cast("decimal(28,8)").alias("total_quantity"))
+    merge("orderbook_depth", depth, "time_bucket", lambda rows: rows.groupBy(*level).agg(F.sum("total_quantity").cast("decimal(28,8)").alias("total_quantity")))
+    merge("latency_metrics", tables["pipeline_metrics"], "timestamp", lambda rows: rows)
+    orders, hours = merge("exchange_orders", tables["exchange_orders"], "created_at", lambda rows: distinct_rows(rows, "exchange_orders"))
+    change.write("orders_summary", M.fill_rate(orders, "5 minutes"), _hour("bucket"), hours)
+
+
+def refresh_datasets(spark: SparkSession, path: str, delivery: str, tables: dict[str, DataFrame]) -> None:
+    """Apply one delivery of new rows of the market tables to the datasets stored at ``path``.
+
+    Only the hours that the rows fall into are read and written.  A delivery whose id was
+    applied before changes nothing, and one that stopped halfway can be made again.
+    """
+    store = Store(spark, path)
+    if not store.is_applied(delivery):
+        change = Change(store, delivery)
+        _store_datasets(change, tables)
+        change.commit()
+
+
+def open_datasets(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The stored datasets by name, also as views of this session; all are of the same delivery."""
+    store = Store(spark, path)
+    folders = store.snapshot()
+    found = {name: rows for name in TIME_COLUMNS if (rows := store.read(name, folders.get(name, {}))) is not None}
+    for name, rows in found.items():
+        rows.createOrReplaceTempView(name)
+    return found
+
+
+def dataset_hours(datasets: dict[str, DataFrame]) -> DataFrame:
+    """Rows and summed quantity of every dataset per hour, to see whether one lacks something."""
+    summed = {"trades_raw": "quantity", "ohlcv_1m": "volume", "ohlcv_1h": "volume", "orderbook_depth": "total_quantity", "orders_summary": "total_orders"}
+    parts = [
+        rows.groupBy(F.lit(name).alias("dataset"), time_bucket("1 hour", TIME_COLUMNS[name]).alias("hour")).agg(
+            F.count("*").alias("row_count"), F.sum(F.col(summed[name]) if name in summed else F.lit(None)).cast("decimal(38,8)").alias("total")
+        ) for name, rows in datasets.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_market_datasets(spark, root, out=None) -> DataFrame:
-    """Materialise the six datasets as Parquet tables and register each as a
-    view of its name; report their row counts.
+    """Store the six datasets anew at ``out``, replacing an earlier version, and report their row counts.
 
-    Each call writes new folders and replaces the views last, so readers of an
-    earlier version are not disturbed.
+    Later sessions find them by name with :func:`open_datasets`.  Each call writes new
+    folders and switches to them last, so readers of an earlier version are not disturbed.
     """
     path = out or new_subdir(shared_dir(spark), "datasets")
-    counts = []
-    for name, df in market_datasets(spark, root).items():
-        folder = new_subdir(path, name)
-        df.write.parquet(folder)
-        stored = spark.read.parquet(folder)
-        stored.createOrReplaceTempView(name)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    change = Change(Store(spark, path), f"published-{uuid.uuid4().hex}", afresh=True)
+    _store_datasets(change, {name: read_table(spark, root, name) for name in MARKET_TABLES})
+    change.commit()
+    datasets = open_datasets(spark, path)
+    counts = [
+        (datasets[name].agg(F.count("*").alias("row_count")) if name in datasets else spark.range(1).select(F.lit(0).cast("long").alias("row_count")))
+        .select(F.lit(name).alias("dataset"), "row_count") for name in TIME_COLUMNS
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # --- shared filters ------------------------------------------------------------------------
