@@ -212,3 +212,12 @@ def test_relabel_probe_targets(spark):
     assert tcp["service"] == tcp["address"] and tcp["scrape_address"] == "prober:9115"
     node = [r for r in out.values() if r["job"] == "node"][0]
     assert node["scrape_address"] == node["address"] and "__" not in node["labels"]
+
+
+def test_only_whole_rfc3339_times_count(spark):
+    texts = {
+        "2026-03-02T10:00:00Z": True, "2026-03-02t10:00:00.123456789z": True, "2026-03-02T10:00:00.5+02:00": True, "2026": False, "2026-03": False,
+        "10:00:00": False, "2026-03-02": False, "2026-03-02T10:00:00": False, "2026-03-02 10:00:00Z": False, "2026-02-30T10:00:00Z": False, "": False,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", I.parse_rfc3339(F.col("t")).alias("ts"))
+    assert {r["t"]: r["ts"] is not None for r in df.collect()} == texts

@@ -154,3 +154,28 @@ def test_summaries_outlive_their_samples(spark, tmp_path):
     assert [r for r in again if r not in first] == [("g", '{a="b"}', first[-1][2], 2, 2.0, 7.0, 9.0, 7.0, 6.0)]
     with pytest.raises(ValueError):
         downsample(spark, store, summaries, "7 hours")
+
+
+def test_sudden_changes(spark):
+    rng = random.Random(8)
+    samples = {}
+    for series in range(6):
+        value = 0.0
+        for i in range(rng.choice([1, 2, 60, 61])):
+            value += rng.choice([1.0, 1.0, 2.0]) * (1 if series % 2 else -1) + (500 if rng.random() < 0.04 else 0)
+            samples[series, 60 * i + rng.randrange(0, 60)] = value
+    df = spark.createDataFrame([("m", f'{{s="{s}"}}', at(t), v) for (s, t), v in samples.items()], "metric string, labels string, ts timestamp, value double")
+    want = []
+    for series in range(6):
+        last = {t // 60: (t, v) for (s, t), v in sorted(samples.items()) if s == series}
+        points = sorted(last.items())
+        speeds = {b: (v - w) / (t - u) for (_, (u, w)), (b, (t, v)) in zip(points, points[1:])}
+        if speeds:
+            usual = sorted(speeds.values())[len(speeds) // 2]
+            spread = sorted(abs(x - usual) for x in speeds.values())[len(speeds) // 2]
+            want += [
+                ("m", f'{{s="{series}"}}', at(60 * b).replace(tzinfo=None), x, usual, abs(x - usual) / spread if spread else None)
+                for b, x in speeds.items() if abs(x - usual) > max(10 * spread, abs(usual) / 10)
+            ]
+    ok, why = same_rows([tuple(r) for r in R.sudden_changes(df).collect()], want)
+    assert want and ok, why

@@ -131,10 +131,16 @@ DOCKER_LINE = T.StructType([
 ])
 
 
+RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:[Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+
+
 def parse_rfc3339(text: Column) -> Column:
-    """RFC 3339 text (nanoseconds allowed) to a UTC timestamp truncated to microseconds; NULL if it is none."""
-    trimmed = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
-    return F.try_to_timestamp(trimmed)
+    """RFC 3339 text (nanoseconds allowed) to a UTC timestamp truncated to microseconds; NULL if it is none.
+
+    Date, time and offset must all be there: a bare year or time of day is none.
+    """
+    trimmed = F.regexp_replace(F.upper(text), r"(\.[0-9]{6})[0-9]+", "$1")
+    return F.when(text.rlike(RFC3339), F.try_to_timestamp(trimmed))
 
 
 def container_log_lines(raw: DataFrame) -> DataFrame:

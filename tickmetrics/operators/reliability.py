@@ -6,11 +6,15 @@ log can compute in many tasks (see :mod:`tickmetrics.operators.sequence`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmetrics.functions.timefns import floor_div, time_bucket
 from tickmetrics.operators.sequence import count_before, ordered_neighbours, time_chunk
 from tickmetrics.operators.series import SERIES_CHUNK_US
+from tickmetrics.session import stored
 
 CHUNK_US = 600_000_000
 
@@ -94,24 +98,35 @@ def log_patterns(entries: DataFrame) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, key: str, value: str, qs: dict[str, float]) -> DataFrame:
-    """Interpolated quantiles of a column of non-negative numbers for each ``key`` (never null), one column for each of ``qs``.
+def values_at(values: DataFrame, key: str, value: str, places: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """For each ``key`` (never null) the sorted values at some places, which follow from the number of values.
 
-    Equal values are counted first.  Ranks are running counts in chunks of near values,
-    so those of a frequent key are neither sorted nor held by one task.
+    Places count from 0.  Null values are left out.  Equal values are counted first, and ranks are
+    running counts in chunks of near values, so those of a frequent key are neither
+    sorted nor held by one task.
     """
     counted = values.filter(F.col(value).isNotNull()).groupBy(key, F.col(value).alias("v")).agg(F.count("*").alias("n"))
-    near = F.floor(F.log1p("v") * 32)
+    near = F.signum("v") * F.floor(F.log1p(F.abs("v")) * 32)
     ranked = ordered_neighbours(counted, [key], ["v"], near, running_sums=["n"])
     sizes = counted.groupBy(key).agg(F.sum("n").alias("size"))
-    ranked = ranked.join(sizes, key)
-    found = []
-    for name, q in qs.items():
-        place = F.lit(q) * (F.col("size") - 1)
-        below, above = (F.min(F.when(F.col("cum_n") > f(place), F.col("v"))) for f in (F.floor, F.ceil))
-        part = F.first(place - F.floor(place))
-        found.append((below + (above - below) * part).alias(name))
-    return ranked.groupBy(key).agg(*found)
+    return ranked.join(sizes, key).groupBy(key).agg(
+        F.first("size").alias("size"), *[F.min(F.when(F.col("cum_n") > place(F.col("size")), F.col("v"))).alias(name) for name, place in places.items()]
+    )
+
+
+def exact_quantiles(values: DataFrame, key: str, value: str, qs: dict[str, float]) -> DataFrame:
+    """Quantiles of each ``key``, interpolated between neighbours, in one column for each of ``qs``."""
+    def place(q: float) -> Callable[[Column], Column]:
+        return lambda size: F.lit(q) * (size - 1)
+
+    ends = {f"{end}_{name}": (lambda size, of=of, q=q: of(place(q)(size))) for name, q in qs.items() for end, of in (("low", F.floor), ("high", F.ceil))}
+    found = values_at(values, key, value, ends)
+
+    def between(name: str, q: float) -> Column:
+        low, high, exact = F.col(f"low_{name}"), F.col(f"high_{name}"), place(q)(F.col("size"))
+        return (low + (high - low) * (exact - F.floor(exact))).alias(name)
+
+    return found.select(key, *[between(name, q) for name, q in qs.items()])
 
 
 def endpoint_report(requests: DataFrame) -> DataFrame:
@@ -128,3 +143,28 @@ def endpoint_report(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
     )
     return counts.join(exact_quantiles(r, "of", "ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}), "of", "left").drop("of")
+
+
+def sudden_changes(samples: DataFrame, width="1 minute", threshold: float = 10) -> DataFrame:
+    """Buckets in which a series of ``samples(metric, labels, ts, value)`` changed far faster than it usually does.
+
+    The speed is that since the last sample of the series' previous bucket.  What is usual
+    is the median speed, and the median deviation from it tells how much it varies; of an even
+    number of values the greater middle one counts.
+    """
+    keys = ["metric", "labels"]
+    last = samples.groupBy(*keys, time_bucket(width, "ts").alias("bucket")).agg(F.max(F.struct("ts", "value")).alias("last")).select(*keys, "bucket", "last.*")
+    day = floor_div(F.unix_micros("bucket"), 86_400_000_000)
+    speed = (F.col("value") - F.col("prev_value")) / ((F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6)
+    speeds = ordered_neighbours(last, keys, ["bucket"], day, prev=["ts", "value"]).filter("prev_ts is not null").select(
+        *keys, F.concat(*keys).alias("series"), "bucket", speed.alias("speed")
+    ).filter(~F.isnan("speed") & (F.abs("speed") < float("inf")))
+    speeds = stored(speeds, "speeds")
+    middle = {"middle": lambda size: F.floor(size / 2)}
+    usual = values_at(speeds, "series", "speed", middle).select("series", F.col("middle").alias("usual_speed"))
+    apart = speeds.join(usual, "series").withColumn("deviation", F.abs(F.col("speed") - F.col("usual_speed")))
+    spread = values_at(apart, "series", "deviation", middle).select("series", F.col("middle").alias("spread"))
+    found = apart.join(spread, "series").filter(
+        (F.col("deviation") > threshold * F.col("spread")) & (F.col("deviation") > F.abs("usual_speed") / 10)
+    )
+    return found.select(*keys, "bucket", "speed", "usual_speed", F.try_divide("deviation", "spread").alias("score"))

@@ -7,12 +7,15 @@ scan before repeats are removed, so they reach Parquet as pushed filters.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import filter_in, time_range, to_micros
 from tickmetrics.operators import execution as X
 from tickmetrics.operators import market as M
+from tickmetrics.operators import price_moves as P
+from tickmetrics.session import new_subdir, shared_dir, stored
 from tickmetrics.sources.tables import distinct_rows, read_table
 
 TRADE_COLUMNS = ["trade_id", "timestamp", "symbol", "side", "price", "quantity", "latency_ms", "pnl", "strategy"]
@@ -233,3 +236,29 @@ def feed_gaps(spark, root, max_silence="60s") -> DataFrame:
     book = read_table(spark, root, "orderbook_snapshots").select("symbol", "timestamp").distinct()
     events = trades.unionByName(book.select(F.lit("orderbook_snapshots").alias("feed"), "symbol", "timestamp"))
     return X.silent_stretches(events, max_silence).orderBy("feed", "symbol", "gap_start")
+
+
+def position_pnl(spark, root) -> DataFrame:
+    """Open position, realised and unrealised profit of every strategy in each symbol."""
+    return X.positions(_trades(spark, root)).orderBy("strategy", "symbol")
+
+
+def price_move_model(spark, root, horizon="10s", model_path=None) -> DataFrame:
+    """Learn from the first four fifths of the time whether prices rise, and score the quotes of the last.
+
+    The model is stored at ``model_path``, where ``PipelineModel.load`` finds it.
+    """
+    spreads = M.spreads(read_table(spark, root, "orderbook_snapshots"))
+    quotes = stored(P.with_outcome(P.quote_features(spreads, _trades(spark, root)), horizon), "quotes")
+    ends = X.mid_quotes(spreads).agg(F.min("at").alias("from"), F.max("at").alias("to")).first()
+    if ends["from"] is None:
+        return quotes.select("symbol", F.timestamp_micros("at").alias("timestamp"), "rose", F.lit(0.0).alias("probability"))
+    # Rounded up, as times are whole microseconds.
+    split = ends["from"] - (ends["from"] - ends["to"]) * 4 // 5
+    path = model_path or new_subdir(shared_dir(spark), "price-move-model")
+    known = quotes.filter(F.col("at") + to_micros(horizon) < split)
+    if known.isEmpty():
+        raise ValueError("no quote has a known outcome before the last fifth of the time")
+    P.fit(known).write().save(path)
+    scored = P.score(PipelineModel.load(path), quotes.filter(F.col("at") >= split))
+    return scored.select("symbol", F.timestamp_micros("at").alias("timestamp"), "rose", "probability").orderBy("symbol", "timestamp")

@@ -76,3 +76,9 @@ def downsample_samples(
     found = downsample(spark, store, summaries or new_subdir(shared_dir(spark), "summaries"), width)
     ST.expire_days(spark, store, now, keep)
     return found
+
+
+def metric_anomalies(spark: SparkSession, root: str, width="1 minute", threshold: float = 10) -> DataFrame:
+    """Sudden changes in any stored metric, judged by how fast each series usually changes."""
+    samples = ST.normalise_samples(read_table(spark, root, "samples")).filter(~F.col("stale") & ~F.isnan("value"))
+    return R.sudden_changes(samples, width, threshold).orderBy("metric", "labels", "bucket")
