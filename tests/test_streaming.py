@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tickmetrics.sources.tables import SCHEMAS
+from tickmetrics.streaming.logs import declare_complete, start_log_ingest
 from tickmetrics.streaming.market import run_to_parquet, summary_stream
 
 
@@ -28,3 +29,23 @@ def test_open_hours_keep_a_row_per_price(spark, tmp_path):
     (row,) = spark.read.parquet(f"{tmp_path}/out").collect()
     assert (row["buy_count"], row["sell_count"], row["buy_volume"], row["notional_volume"]) == (600, 0, 600, 9020)
     assert row["median_price"] == 15 and abs(row["avg_price"] - 9020 / 600) < 1e-9
+
+
+def test_last_entry_waits_until_its_file_has_ended(spark, tmp_path):
+    landing, raw = f"{tmp_path}/in", '{"log":"%s","stream":"stdout","time":"2026-03-02T10:00:0%d.123456789Z"}'
+
+    def run(*rows):
+        if rows:
+            spark.createDataFrame(rows, SCHEMAS["container_logs"]).coalesce(1).write.mode("append").parquet(landing)
+        for query in start_log_ingest(spark, landing, f"{tmp_path}/out", f"{tmp_path}/checkpoint"):
+            query.awaitTermination()
+        return {(r["path"], r["line_no"]): (r["line"], r["ts"].microsecond) for r in spark.read.schema("path string, line_no long, ts timestamp, line string").parquet(f"{tmp_path}/out/entries").collect()}
+
+    # Made-up log lines; an entry ends with a newline.
+    first = run(("/c/a/x.log", 1, raw % ("one\\n", 1)), ("/c/a/x.log", 2, raw % ("begins", 2)), ("/c/b/y.log", 1, raw % ("alone", 3)), ("/c/b/y.log", 2, "torn"))
+    assert first == {("/c/a/x.log", 1): ("one", 123456)}
+    assert run(("/c/a/x.log", 3, raw % (" and ends", 4))) == first
+    declare_complete(spark, landing)
+    whole = first | {("/c/a/x.log", 2): ("begins and ends", 123456), ("/c/b/y.log", 1): ("alone", 123456)}
+    assert run() == whole and run() == whole
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1

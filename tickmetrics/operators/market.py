@@ -9,11 +9,15 @@ per group and map partition, not one row per trade.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import time_bucket
+from tickmetrics.operators.ranks import exact_quantiles
 from tickmetrics.operators.sequence import ordered_neighbours, time_chunk
+from tickmetrics.session import stored
 
 SIDE_BUY = "buy"
 SIDE_SELL = "sell"
@@ -289,19 +293,13 @@ def spreads(book: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count of ``col`` per ``by``.
 
-    Quartiles are exact and interpolated; the whiskers need a second pass, a
-    join of the per-group fences back onto the values (hash join on ``by``,
-    fences being one row per group).
+    ``by`` is never null.  Quartiles are exact and interpolated, from running counts that spread a
+    frequent group over tasks; the whiskers need a second pass, a join of the
+    per-group fences back onto the values.
     """
     x = F.col(col).cast("double")
     vals = df.select(by, x.alias("x")).filter(F.col("x").isNotNull())
-    q = vals.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
-    ).select(
-        by, "n",
-        F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
-    )
+    q = exact_quantiles(vals, by, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}).join(vals.groupBy(by).agg(F.count("*").alias("n")), by)
     q = q.withColumn("lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
     q = q.withColumn("hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     inside = (F.col("x") >= F.col("lo_fence")) & (F.col("x") <= F.col("hi_fence"))
@@ -402,7 +400,7 @@ def side_flows(trades: DataFrame) -> DataFrame:
     """
     hour = time_chunk(F.col("timestamp"), FLOW_CHUNK_US)
     ordered = ordered_neighbours(
-        trades.select("symbol", "timestamp", "trade_id", "side", "quantity"),
+        stored(trades.select("symbol", "timestamp", "trade_id", "side", "quantity"), "sides"),
         ["symbol"], ["timestamp", "trade_id"], hour, prev=["side"],
     )
     return (
@@ -426,12 +424,12 @@ def book_changes(book: DataFrame) -> DataFrame:
     windows split by hour (see :mod:`tickmetrics.operators.sequence`).
     """
     zero = F.lit(0).cast("decimal(28,8)")
-    lv = book.groupBy("symbol", "timestamp", "side", "price_level").agg(
+    lv = stored(book.groupBy("symbol", "timestamp", "side", "price_level").agg(
         F.coalesce(F.sum("quantity"), zero).alias("quantity")
-    )
+    ), "levels")
     hour = time_chunk(F.col("timestamp"), FLOW_CHUNK_US)
     snaps = ordered_neighbours(
-        book.select("symbol", "timestamp").distinct(), ["symbol"], ["timestamp"], hour,
+        lv.select("symbol", "timestamp").distinct(), ["symbol"], ["timestamp"], hour,
         prev=["timestamp"], next_=["timestamp"],
     ).select("symbol", "timestamp", F.col("prev_timestamp").alias("snap_prev"), F.col("next_timestamp").alias("snap_next"))
     levels = ordered_neighbours(
@@ -457,11 +455,16 @@ def book_changes(book: DataFrame) -> DataFrame:
 
 
 def normalize_heatmap(cells: DataFrame, x: str, y: list[str], value: str) -> DataFrame:
-    """Min-max scale ``value`` within each ``y`` row; NULL for a flat row."""
-    w = Window.partitionBy(*y)
+    """Min-max scale ``value`` within each ``y`` row; NULL for a flat row.
+
+    The bounds are one row for each ``y``, joined back, so a long row is spread over tasks.
+    """
+    cells = stored(cells, "cells")
     v = F.col(value).cast("double")
-    lo, hi = F.min(v).over(w), F.max(v).over(w)
-    return cells.withColumn("scaled", F.when(v.isNotNull() & (hi != lo), (v - lo) / (hi - lo)))
+    bounds = cells.groupBy(*[F.col(c).alias(f"of_{c}") for c in y]).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in y])
+    scaled = F.when(v.isNotNull() & (F.col("hi") != F.col("lo")), (v - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    return cells.join(bounds, same).select(*cells.columns, scaled.alias("scaled"))
 
 
 def latest(df: DataFrame, n: int = 100, keys=("timestamp", "trade_id")) -> DataFrame:

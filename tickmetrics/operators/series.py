@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 from tickmetrics.functions.labels import canonical_label_column, keep_labels, label_value
 from tickmetrics.functions.timefns import ceil_div, floor_div, to_micros
+from tickmetrics.operators.ranks import values_at
 from tickmetrics.operators.sequence import time_chunk
+from tickmetrics.session import stored
 
 # Width of the time chunks that split each series' windows over tasks.
 SERIES_CHUNK_US = 3_600_000_000
@@ -400,19 +402,15 @@ def quantile_of_buckets(bk: Column, q: float, monotone: bool = False) -> Column:
 def reduce_series(v: DataFrame) -> DataFrame:
     """Per series over non-NaN values: n, last (greatest t), mean, max, p95.
 
-    ``p95`` is the sorted value at zero-based index ``round(0.95*(n-1))``.
-    Ranks and reducers share one shuffle by series.
+    ``p95`` is the sorted value at zero-based index ``round(0.95*(n-1))``, found by
+    running counts, so a long series is spread over tasks.
     """
-    number = F.when(~F.isnan("value"), F.col("value"))
-    w = Window.partitionBy("series")
-    ranked = v.select("series", "t", number.alias("value")).select(
-        "*", (F.row_number().over(w.orderBy(F.col("value").asc_nulls_last())) - 1).alias("i"), F.count("value").over(w).alias("of"),
-    )
-    at_p95 = F.col("i") == F.floor(F.lit(0.95) * (F.col("of") - 1) + F.lit(0.5))
-    return ranked.groupBy("series").agg(
+    v = stored(v.select("series", "t", F.when(~F.isnan("value"), F.col("value")).alias("value")), "vector")
+    reduced = v.groupBy("series").agg(
         F.count("value").alias("n"),
         F.max_by("value", F.when(F.col("value").isNotNull(), F.col("t"))).alias("last"),
         F.avg("value").alias("mean"),
         F.max("value").alias("max"),
-        F.max(F.when(at_p95, F.col("value"))).alias("p95"),
     )
+    p95 = values_at(v, "series", "value", {"p95": lambda n: F.floor(F.lit(0.95) * (n - 1) + F.lit(0.5))})
+    return reduced.join(p95.select("series", "p95"), "series", "left")

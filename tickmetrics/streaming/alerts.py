@@ -19,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickmetrics.functions.labels import canonical_labels
-from tickmetrics.functions.timefns import to_micros
+from tickmetrics.functions.timefns import to_micros, to_timestamp_literal
+from tickmetrics.sources.tables import SCHEMAS
 
 OUTPUT = T.StructType([
     T.StructField("series", T.StringType()),
@@ -102,12 +103,27 @@ def _evaluator(step_us: int, lookback_us: int, hold_us: int, end_us: int | None)
     return evaluate
 
 
-def instance_down_stream(samples: DataFrame, watermark="15 minutes", step="15s", lookback="300s",
+WATERMARK = "15 minutes"
+
+
+def declare_end(spark: SparkSession, landing: str, end, watermark=WATERMARK) -> None:
+    """Say that no sample up to ``end`` will land any more, so the next run evaluates every time until then.
+
+    It lands a mark late enough to take the watermark past ``end``.  The mark belongs to no
+    target and raises no alert.
+    """
+    late = F.timestamp_micros(F.unix_micros(to_timestamp_literal(end)) + F.lit(to_micros(watermark) + 60_000_000))
+    mark = {"metric": F.lit("up"), "labels": F.lit("{}"), "ts": late, "value": F.lit(1.0), "stale": F.lit(False)}
+    spark.range(1).select(*[mark[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["samples"].fields]).write.mode("append").parquet(landing)
+
+
+def instance_down_stream(samples: DataFrame, watermark=WATERMARK, step="15s", lookback="300s",
                          hold="120s", end=None) -> DataFrame:
     """Pending/firing/resolved rows of ``up == 0`` held for ``hold``, per series.
 
     ``end`` (optional) stops evaluation at a last grid time, as a batch grid
-    does; a live stream leaves it unset.
+    does; a live stream leaves it unset.  Times that the watermark has not passed are
+    evaluated once :func:`declare_end` has said that nothing more lands.
     """
     end_us = None
     if end is not None:

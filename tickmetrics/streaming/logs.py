@@ -38,6 +38,8 @@ ENTRY = T.StructType([
 ])
 PENDING = T.StructType([T.StructField("pieces", T.StringType())])
 DEFAULT_MAX_BYTES = 8 * 1024 * 1024
+#: The line number of the row by which :func:`declare_complete` ends a file.
+END_OF_FILE = (1 << 63) - 1
 
 
 def _joiner():
@@ -49,8 +51,9 @@ def _joiner():
         pieces.sort(key=lambda p: p[0])
         out, current = [], []
         for p in pieces:
-            current.append(p)
-            if p[3].endswith("\n"):
+            if p[0] != END_OF_FILE:
+                current.append(p)
+            if current and (p[0] == END_OF_FILE or p[3].endswith("\n")):
                 out.append(current)
                 current = []
         if current:
@@ -87,11 +90,10 @@ def entry_stream(raw: DataFrame, host: str = "localhost") -> DataFrame:
     Lines of different files interleave arbitrarily in time, so progress is
     tracked per file, not by an event-time watermark.  A piece without its
     final newline waits in the file's state until the terminating piece
-    arrives; a file that ends on such a piece is completed by the batch
-    ingest, which knows where the file ends.
+    arrives, or until :func:`declare_complete` says that none will.
     """
-    lines = container_log_lines(raw).filter("valid")
-    joined = lines.select("path", "line_no", "stream", "log", F.unix_micros("ts").alias("us")).groupBy("path").applyInPandasWithState(
+    lines = container_log_lines(raw).filter(F.col("valid") | (F.col("line_no") == END_OF_FILE))
+    joined = lines.select("path", "line_no", "stream", "log", F.coalesce(F.unix_micros("ts"), F.lit(0)).alias("us")).groupBy("path").applyInPandasWithState(
         _joiner(), ENTRY, PENDING, "append", GroupStateTimeout.NoTimeout
     )
     return joined.select(
@@ -102,10 +104,17 @@ def entry_stream(raw: DataFrame, host: str = "localhost") -> DataFrame:
 
 def quarantine_stream(raw: DataFrame) -> DataFrame:
     """Malformed lines with the reason, stateless."""
-    bad = container_log_lines(raw).filter(~F.col("valid"))
+    bad = container_log_lines(raw).filter(~F.col("valid") & (F.col("line_no") != END_OF_FILE))
     return bad.select("path", "line_no", "raw", F.lit("malformed runtime log line").alias("reason"))
 
 
+def declare_complete(spark: SparkSession, landing: str) -> None:
+    """Say that the files landed so far have ended: the next run writes entries that still wait for a newline."""
+    files = spark.read.schema(SCHEMAS["container_logs"]).parquet(landing).select("path").distinct()
+    ends = files.select("path", F.lit(END_OF_FILE).alias("line_no"), F.lit("").alias("raw"))
+    ends.write.mode("append").parquet(landing)
+
+
 def start_log_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str, host: str = "localhost",
                      max_bytes: int = DEFAULT_MAX_BYTES, available_now: bool = True) -> list[StreamingQuery]:
     """Start the entry and quarantine queries; entries land partitioned by day."""
