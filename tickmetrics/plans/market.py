@@ -262,3 +262,8 @@ def price_move_model(spark, root, horizon="10s", model_path=None) -> DataFrame:
     P.fit(known).write().save(path)
     scored = P.score(PipelineModel.load(path), quotes.filter(F.col("at") >= split))
     return scored.select("symbol", F.timestamp_micros("at").alias("timestamp"), "rose", "probability").orderBy("symbol", "timestamp")
+
+
+def missed_fills(spark, root) -> DataFrame:
+    """What waiting longer would have filled: when the market next traded at the price of each order given up."""
+    return X.missed_fills(_orders(spark, root), _trades(spark, root)).orderBy("order_id")
