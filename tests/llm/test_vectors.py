@@ -102,3 +102,20 @@ def test_codes_estimate_inner_products_without_bias():
     assert abs((estimate - exact).mean()) < 0.01
     spread = np.sqrt((1 - exact**2) * (1 / factors**2 - 1) / 63)
     assert (np.abs(estimate - exact) <= near_vectors.BOUND * spread).all()
+
+
+def test_coarse_vectors_lose_no_possible_link():
+    rng = np.random.default_rng(9)
+    units = near_vectors.unit(np.repeat(rng.normal(size=(40, 64)), 5, axis=0) + rng.normal(size=(200, 64)) * 0.2)
+    codes, factors = near_vectors.encode(units)
+    turned = units @ near_vectors.rotation(64, 0)
+    small, steps = near_vectors.coarse(turned)
+    assert (np.abs((small + 0.5) * steps[:, None] - turned) <= steps[:, None] * 0.5001).all()
+
+    def pairs(rows, error):
+        found = near_vectors.possible_links(rows.astype(np.float32), error, codes, factors, 0.95)
+        return {(int(x), int(y)) for a, b in found for x, y in zip(a, b)}
+
+    full = pairs(turned, np.zeros(200))
+    linked = {(a, b) for a in range(200) for b in range(a + 1, 200) if units[a] @ units[b] >= 0.95}
+    assert linked and linked <= full <= pairs((small + 0.5) * steps[:, None], steps * 8 * 0.5001)

@@ -10,6 +10,9 @@ Which codes are compared follows from further signs: pairs meet that agree in al
 signs of one of several bands.  The signs per band grow with the table, so bands
 hold about the same number of rows, and the bands with the signs, so the chance
 to miss a pair at the threshold stays at ``MISSED``.
+
+The bands carry codes and rotated vectors of one byte per component.  The original
+vectors follow only to where these leave a link possible, which few rows reach.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ GROUP_ROWS, BLOCK_ROWS = 1024, 2048
 MISSED = 1e-4
 #: Standard deviations of the estimate's error that the confidence bound covers.
 BOUND = 5.0
+#: What names a block: its band, the signs in it, and the two parts of the group that it compares.
+BLOCK = ["band", "key", "left_block", "right_block"]
 
 
 def rotation(length: int, number: int) -> np.ndarray:
@@ -57,6 +62,28 @@ def encode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / math.sqrt(units.shape[1])
 
 
+def coarse(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rotated vectors in one byte per component, and the width of each vector's steps."""
+    steps = np.abs(turned).max(axis=1) / 127
+    return np.floor(turned / steps[:, None]).clip(-127, 126).astype(np.int8), steps
+
+
+def possible_links(
+    turned: np.ndarray, error: np.ndarray, codes: np.ndarray, factors: np.ndarray, cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs a < b of rows whose confidence bound reaches ``cosine``.
+
+    ``error`` bounds how far the inner product of a row of ``turned`` with any code is off.
+    """
+    length = turned.shape[1]
+    signs = (np.unpackbits(codes, axis=1, count=length) * 2.0 - 1).astype(np.float32) / np.float32(math.sqrt(length))
+    spread = np.sqrt((1 - cosine**2) * np.maximum(1 / factors**2 - 1, 0) / max(length - 1, 1))
+    least = (cosine - BOUND * spread - 1e-5) * factors
+    for i in range(0, len(turned), 64):
+        a, b = np.nonzero(turned[i : i + 64] @ signs[i:].T + error[i : i + 64, None] >= least[i:])
+        yield a[a < b] + i, b[a < b] + i
+
+
 def _coded(length: int, signs: int, number: int):
     planes = np.concatenate([rotation(length, 1 + i) for i in range(signs * number // length + 1)], axis=1)[:, : signs * number]
     values = 1 << np.arange(signs, dtype=np.int64)
@@ -66,15 +93,35 @@ def _coded(length: int, signs: int, number: int):
             vectors = matrix(batch["embedding"], length)
             units = unit(vectors)
             codes, factors = encode(units)
+            small, steps = coarse(units @ rotation(length, 0))
             keys = ((units @ planes > 0).reshape(len(units), number, signs) * values).sum(axis=2)
             yield pd.DataFrame({
                 "id": batch["id"], "copies": batch["copies"], "vector": [v.tobytes() for v in vectors],
-                "code": [c.tobytes() for c in codes], "factor": factors, "keys": list(keys),
+                "code": [c.tobytes() for c in codes], "factor": factors,
+                "coarse": [c.tobytes() for c in small], "step": steps, "keys": list(keys),
             })
 
     return code
 
 
+def _within_reach(length: int, cosine: float):
+    """Rows of one block that may have a link in it, as far as codes and coarse vectors tell."""
+    def within_reach(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        across, mine = rows["left_block"].iloc[0] != rows["right_block"].iloc[0], rows["mine"].to_numpy()
+        steps = rows["step"].to_numpy()
+        turned = (np.frombuffer(b"".join(rows["coarse"]), dtype=np.int8).reshape(-1, length) + 0.5) * steps[:, None]
+        codes = np.frombuffer(b"".join(rows["code"]), dtype=np.uint8).reshape(len(rows), -1)
+        # Each component is at most half a step off; the factor allows for rounding.
+        error, near = steps * math.sqrt(length) * 0.5001, np.zeros(len(rows), dtype=bool)
+        for a, b in possible_links(turned.astype(np.float32), error, codes, rows["factor"].to_numpy(), cosine):
+            far = mine[a] != mine[b] if across else slice(None)
+            near[a[far]] = near[b[far]] = True
+        return rows.loc[near, [*BLOCK, "id", "mine"]]
+
+    return within_reach
+
+
 def _links(length: int, cosine: float):
     """Number of links of each row of one block, and edges that join what is linked."""
     def join(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,17 +139,11 @@ def _links(length: int, cosine: float):
         mine, factors = rows["mine"].to_numpy(), rows["factor"].to_numpy()
         units = unit(np.frombuffer(b"".join(rows["vector"]), dtype=np.float32).reshape(-1, length))
         codes = np.frombuffer(b"".join(rows["code"]), dtype=np.uint8).reshape(len(rows), -1)
-        signs = (np.unpackbits(codes, axis=1, count=length) * 2.0 - 1).astype(np.float32) / np.float32(math.sqrt(length))
         turned = (units @ rotation(length, 0)).astype(np.float32)
         earlier = np.stack(rows["keys"].to_list())[:, :band]
-        spread = np.sqrt((1 - cosine**2) * np.maximum(1 / factors**2 - 1, 0) / max(length - 1, 1))
-        least = cosine - BOUND * spread - 1e-5
         degree, roots = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
-        for i in range(0, len(rows), 64):
-            estimate = turned[i : i + 64] @ signs[i:].T / factors[i:]
-            a, b = np.nonzero(estimate >= least[i:])
-            a, b = a + i, b + i
-            far = (a < b) & ((mine[a] != mine[b]) if across else True)
+        for a, b in possible_links(turned, np.zeros(len(rows)), codes, factors, cosine):
+            far = mine[a] != mine[b] if across else slice(None)
             a, b = a[far], b[far]
             exact = np.einsum("nd,nd->n", units[a], units[b]) >= cosine
             a, b = a[exact], b[exact]
@@ -135,22 +176,32 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     coded = stored(
         distinct.mapInPandas(
             _coded(length, signs, number),
-            "id long, copies long, vector binary, code binary, factor double, keys array<long>",
+            "id long, copies long, vector binary, code binary, factor double, coarse binary, step double, keys array<long>",
         ),
         "vector-codes",
     )
-    keyed = coded.select("*", F.posexplode("keys").alias("band", "key"))
-    sizes = coded.select(F.posexplode("keys").alias("band", "key")).groupBy("band", "key").count().select(
+    banded = F.posexplode("keys").alias("band", "key")
+    large = coded.select(banded).groupBy("band", "key").count().filter(F.col("count") > BLOCK_ROWS).select(
         "band", "key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")
     )
     blocks = (
-        keyed.join(sizes, ["band", "key"]).withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        coded.select("id", "code", "factor", "coarse", "step", banded).join(large, ["band", "key"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("left_block", F.least("mine", "with")).withColumn("right_block", F.greatest("mine", "with"))
         .drop("with", "blocks")
+        # By the whole name of a block, so that those of one large group spread over tasks.
+        .repartition(*BLOCK)
+    )
+    reached = stored(
+        blocks.groupBy(*BLOCK).applyInPandas(
+            _within_reach(length, cosine), "band int, key long, left_block int, right_block int, id long, mine int"
+        ),
+        "vectors-within-reach",
     )
     found = stored(
-        blocks.groupBy("band", "key", "left_block", "right_block")
+        reached.join(coded.drop("coarse", "step"), "id").repartition(*BLOCK).groupBy(*BLOCK)
         .applyInPandas(_links(length, cosine), "id long, links long, other long"),
         "vector-links",
     )
