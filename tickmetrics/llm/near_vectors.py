@@ -181,8 +181,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
         "vector-codes",
     )
     banded = F.posexplode("keys").alias("band", "key")
-    large = coded.select(banded).groupBy("band", "key").count().filter(F.col("count") > BLOCK_ROWS).select(
-        "band", "key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")
+    # Stored, so that the optimizer knows its size before it shuffles all rows for the join.
+    large = stored(
+        coded.select(banded).groupBy("band", "key").count().filter(F.col("count") > BLOCK_ROWS).select(
+            "band", "key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")
+        ),
+        "large-groups",
     )
     blocks = (
         coded.select("id", "code", "factor", "coarse", "step", banded).join(large, ["band", "key"], "left")
