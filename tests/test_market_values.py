@@ -92,3 +92,12 @@ def test_normalize_heatmap(spark):
     cells = spark.createDataFrame([(1, "x", 10), (2, "x", 30), (3, "x", 15), (4, "x", None), (1, "flat", 7), (2, "flat", 7)], "t int, level string, q int")
     got = {(r["level"], r["t"]): r["scaled"] for r in M.normalize_heatmap(cells, "t", ["level"], "q").collect()}
     assert got == {("x", 1): 0.0, ("x", 2): 1.0, ("x", 3): 0.25, ("x", 4): None, ("flat", 1): None, ("flat", 2): None}
+
+
+@pytest.mark.parametrize("n, first", [(1, 4), (2, 4), (3, 2), (4, 2), (5, 0), (99, 0), (0, None)])
+def test_newest_hours_hold_enough_distinct_trades(spark, n, first):
+    t = _trades(spark, [(3600 * h, "A", "buy", "1", "1") for h in (0, 0, 2, 2, 4, 4)])
+    repeated = t.unionByName(t.filter("trade_id > 3")).unionByName(t.filter("trade_id > 3"))
+    got = M.newest_hours(repeated, n).select("trade_id").distinct().count()
+    assert got == (0 if first is None else 6 - first)
+    assert M.newest_hours(t.filter("false"), n).count() == 0

@@ -186,6 +186,34 @@ def test_instance_down_alert_fires_on_ninth(spark):
     assert at(225) not in st
 
 
+@pytest.mark.parametrize("chunk", [4096, 7])
+def test_alert_runs_cross_chunks(spark, monkeypatch, chunk):
+    from tickmetrics.operators import alerts
+
+    monkeypatch.setattr(alerts, "CHUNK_STEPS", chunk)
+    # Made-up evaluations: runs of 30, 1, 9 and 8 steps, the last up to the end; step 45 is absent.
+    down = {"a": [*range(0, 30), 33, *range(36, 45), *range(52, 60)], "b": [*range(6, 15)]}
+    grid = S.Grid(0, 59 * 15_000_000, 15_000_000)
+    at = lambda k: EPOCH + dt.timedelta(seconds=15 * k)
+    rows = [(s, at(k), float(k not in ks)) for s, ks in down.items() for k in range(60) if k != 45]
+    v = spark.createDataFrame(rows, "series string, t timestamp, value double")
+    got = {(r["series"], r["t"].replace(tzinfo=None)): (r["state"], r["active_at"].replace(tzinfo=None))
+           for r in alerts.evaluate_alert(v, F.col("value") == 0, grid).collect()}
+    want = {}
+    for s, ks in down.items():
+        begin = None
+        for k in range(60):
+            if k in ks:
+                begin = k if begin is None else begin
+                want[s, k] = ("firing" if k - begin >= 8 else "pending", begin)
+            else:
+                if begin is not None and k - 1 - begin >= 8:
+                    want[s, k] = ("resolved", begin)
+                begin = None
+    naive = lambda k: at(k).replace(tzinfo=None)
+    assert got == {(s, naive(k)): (state, naive(begin)) for (s, k), (state, begin) in want.items()}
+
+
 @pytest.mark.parametrize("chunk_us", [S.SERIES_CHUNK_US, 7_000_000])
 def test_health_state_streaks(spark, monkeypatch, chunk_us):
     from tickmetrics.operators import alerts

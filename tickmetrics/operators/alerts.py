@@ -2,18 +2,22 @@
 
 Both are gaps-and-islands problems on each series' ordered history, solved
 with window functions and running counts, so no series' history is ever
-gathered into an array or onto the driver.  Health histories are windowed
-by series and hour, so a long history is spread over tasks.
+gathered into an array or onto the driver.  Windows hold a stretch of a
+series, so a long history is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import to_micros
 from tickmetrics.operators.sequence import ordered_neighbours, time_chunk
 from tickmetrics.operators.series import SERIES_CHUNK_US, Grid
+from tickmetrics.session import stored
+
+#: Evaluations of one series that an ordered window holds at most.
+CHUNK_STEPS = 4096
 
 
 def evaluate_alert(v: DataFrame, condition: Column, grid: Grid, hold="120s") -> DataFrame:
@@ -27,15 +31,18 @@ def evaluate_alert(v: DataFrame, condition: Column, grid: Grid, hold="120s") ->
     """
     hold_us = to_micros(hold)
     step = grid.step_us
-    true = v.filter(condition).select(
-        "series", "t", ((F.unix_micros("t") - F.lit(grid.start_us)) / F.lit(step)).cast("long").alias("k")
+    # Stored, because the steps below read these few rows several times.
+    true = stored(
+        v.filter(condition).select(
+            "series", "t", ((F.unix_micros("t") - F.lit(grid.start_us)) / F.lit(step)).cast("long").alias("k")
+        ),
+        "condition-true",
     )
-    w = Window.partitionBy("series").orderBy("k")
-    # Consecutive grid indices share k - row_number: one island per run.
-    runs = true.withColumn("island", F.col("k") - F.row_number().over(w))
-    wi = Window.partitionBy("series", "island")
-    runs = runs.withColumn("k0", F.min("k").over(wi)).withColumn("k1", F.max("k").over(wi))
-    runs = runs.withColumn("active_at", grid.t_col(F.col("k0")))
+    # Consecutive grid indices share k minus row number: one island per run.
+    numbered = ordered_neighbours(true, ["series"], ["k"], F.floor(F.col("k") / F.lit(CHUNK_STEPS)), index="row")
+    numbered = numbered.withColumn("island", F.col("k") - F.col("row"))
+    ends = numbered.groupBy("series", "island").agg(F.min("k").alias("k0"), F.max("k").alias("k1"))
+    runs = numbered.join(ends, ["series", "island"]).withColumn("active_at", grid.t_col(F.col("k0")))
     held = (F.col("k") - F.col("k0")) * F.lit(step) >= F.lit(hold_us)
     now = F.struct(
         F.col("t").alias("t"),

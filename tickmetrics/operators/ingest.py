@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tickmetrics.functions.labels import escape, format_labels, parse_labels
 from tickmetrics.operators.sequence import ordered_neighbours
 from tickmetrics.functions.timefns import ceil_div
+from tickmetrics.session import stored
 
 # Scrape timeouts in seconds: the slow database exporter job and the default.
 SCRAPE_TIMEOUTS = {"market-db": 55.0}
@@ -255,33 +256,29 @@ def request_counters(requests: DataFrame, bounds=DURATION_BOUNDS, step_s: int =
     Requests without a value in ``by`` are a group of their own.
 
     Each request is counted at the first grid time at or after it completes
-    (integer nanoseconds, exact); per-step increments are summed, the dense
-    grid of each group is generated from its first step to the global end,
-    and a running sum over the grid gives the cumulative counters.
+    (integer nanoseconds, exact).  The log is read once, into one row per group
+    and grid time with requests; each such row then stands for the grid times up
+    to the group's next one, the last for those up to the end of the log.
     """
     step_ns = step_s * 1_000_000_000
     done_ns = F.unix_micros("start") * F.lit(1000) + F.col("duration_ns")
-    r = requests.select(
-        *by, F.col("status").cast("string").alias("code"), "duration_s",
-        ceil_div(done_ns, step_ns).alias("k"),
+    within = [F.lit(True) if b == "+Inf" else F.col("duration_s") <= F.lit(float(b)) for b in bounds]
+    steps = stored(
+        requests.groupBy(*by, F.col("status").cast("string").alias("code"), ceil_div(done_ns, step_ns).alias("k"))
+        .agg(*[F.count_if(c).alias(f"n{i}") for i, c in enumerate(within)]),
+        "request-counts",
     )
-    end_k = r.agg(F.max("k")).scalar()
-    le = F.explode(F.array(*[F.lit(b) for b in bounds])).alias("le")
-    inc = r.select(*by, "code", "k", "duration_s", le).filter(
-        (F.col("le") == "+Inf") | (F.col("duration_s") <= F.col("le").cast("double"))
-    ).groupBy(*by, "code", "le", "k").agg(F.count(F.lit(1)).alias("n"))
-    first = r.groupBy(*by, "code").agg(F.min("k").alias("k0"))
-    dense = first.select(
-        *by, "code", F.explode(F.sequence("k0", end_k)).alias("k")
-    ).select(*by, "code", "k", le)
-    keys = [*by, "code", "le", "k"]
-    inc = inc.select(*[F.col(c).alias("inc_" + c) for c in keys], "n")
-    same = [F.col(c).eqNullSafe(F.col("inc_" + c)) for c in keys]
-    j = dense.join(inc, same, "left")
-    w = Window.partitionBy(*by, "code", "le").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(
-        F.timestamp_micros(F.col("k") * F.lit(step_s * 1_000_000)).alias("t"), *by, "code", "le",
-        F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("long").alias("count"),
+    w = Window.partitionBy(*by, "code").orderBy("k")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    counts = F.array(*[
+        F.struct(F.lit(b).alias("le"), F.sum(f"n{i}").over(so_far).alias("count")) for i, b in enumerate(bounds)
+    ])
+    until = F.coalesce(F.lead("k").over(w) - 1, F.col("end"))
+    return (
+        steps.withColumn("end", steps.agg(F.max("k")).scalar())
+        .select(*by, "code", counts.alias("counts"), F.sequence("k", until).alias("ks"))
+        .select(*by, "code", "counts", F.explode("ks").alias("k"))
+        .select(F.timestamp_micros(F.col("k") * F.lit(step_s * 1_000_000)).alias("t"), *by, "code", F.inline("counts"))
     )
 
 

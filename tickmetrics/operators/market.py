@@ -472,6 +472,22 @@ def latest(df: DataFrame, n: int = 100, keys=("timestamp", "trade_id")) -> DataF
     return df.orderBy(*[F.col(k).desc() for k in keys]).limit(n)
 
 
+def newest_hours(trades: DataFrame, n: int) -> DataFrame:
+    """The rows of the latest hours that together hold at least ``n`` distinct trades.
+
+    Repeated rows need not be found for that: a bitmap per hour marks the hashes of
+    the trade ids, and never has more marks than the hour has trades.
+    """
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    marks = F.bitmap_count(F.bitmap_construct_agg(F.pmod(F.xxhash64("trade_id"), F.lit(32768))))
+    # Every hour has a trade, so no more than n hours are needed.
+    hours = trades.groupBy(hour.alias("hour")).agg(marks.alias("trades")).orderBy(F.desc("hour")).limit(n)
+    hours = hours.withColumn("so_far", F.sum("trades").over(Window.orderBy(F.desc("hour"))))
+    first = F.coalesce(F.max(F.when(F.col("so_far") >= n, F.col("hour"))), F.min("hour"))
+    start = hours.agg(F.timestamp_micros(first * F.lit(3_600_000_000))).scalar()
+    return trades.filter(F.col("timestamp") >= start)
+
+
 def drill_to_detail(trades: DataFrame, bucket, symbol: str, width="1 minute") -> DataFrame:
     """The rows behind one candle cell: that symbol and bucket's time span."""
     from tickmetrics.functions.timefns import to_micros, to_timestamp_literal

@@ -190,7 +190,8 @@ def heatmap_normalize(spark, root, symbol=DEFAULT_SYMBOL, width="1 second") -> D
 
 def latest_trades(spark, root, n: int = 100) -> DataFrame:
     """The n most recent trades, newest first."""
-    return M.latest(_trades(spark, root), n).select(*TRADE_COLUMNS)
+    newest = M.newest_hours(read_table(spark, root, "trades"), n)
+    return M.latest(distinct_rows(newest, "trades"), n).select(*TRADE_COLUMNS)
 
 
 def drill_to_detail(spark, root, bucket=DEFAULT_CELL, symbol=DEFAULT_SYMBOL, width="1 minute") -> DataFrame:
