@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from tickmetrics.llm import graph_search, near_vectors
@@ -63,6 +66,20 @@ def test_search_of_a_large_shard(spark, spread):
     assert len(found) == 150 and hits / (20 * 150) >= 0.95
 
 
+def test_memory_of_a_search_holds_no_copy_of_all_finds():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1000, 64)).astype(np.float32)
+    rows = pd.DataFrame({"vec_id": np.arange(1000), "embedding": list(vectors), "shard": 0})
+    index, search = graph_search._build(64)(rows), graph_search._search(64, 20, 160)
+    queries = pd.concat([rows] * 4, ignore_index=True).assign(vec_id=np.arange(4000))
+    tracemalloc.start()
+    found = search(index, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4000 * 20
+    assert peak < 4000 * 160 * 64 * 8
+
+
 def test_search_of_small_and_empty_tables(spark, table):
     df, _ = table
     small = df.filter("vec_id < 4")

@@ -29,6 +29,8 @@ MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1 << 14, 1 << 18
 #: Vectors of a shard differ in length by this factor at most; those shorter than all ranges share the last one.
 LENGTH_RATIO, LENGTH_RANGES = 1.5, 10
 QUERY_ROWS = 1 << 14
+#: Queries whose finds are scored in double precision together, which takes a copy of every vector found.
+SCORED_ROWS = 256
 #: Nodes whose neighbours are looked at together in one step of a walk.
 STEP_NODES = 4
 
@@ -220,23 +222,28 @@ def _search(length: int, k: int, width: int):
         wanted = matrix(queries["embedding"], length)
         asked = np.concatenate([wanted, np.zeros((len(wanted), 1), dtype=np.float32)], axis=1)
         found = ShardGraph(_same_length(vectors), layers).search(asked, max(width, k + 1))
-        # One place more than asked for: the query itself may be among them.
-        r, c = np.nonzero(found >= 0)
-        node = found[r, c]
-        score = np.einsum("nd,nd->n", vectors[node].astype(np.float64), wanted[r].astype(np.float64))
-        order = np.lexsort((-score, r))
-        r, node, score = r[order], node[order], score[order]
-        first = np.searchsorted(r, np.arange(len(wanted)))
-        near = np.arange(len(r)) - first[r] <= k
-        r, node, score = r[near], node[near], score[near]
-        each = np.minimum(copies[node], k + 1)
-        begin = np.repeat((np.cumsum(copies) - copies)[node], each)
-        nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-        out = pd.DataFrame({
-            "query_id": np.repeat(queries["vec_id"].to_numpy()[r], each), "vec_id": ids[begin + nth], "score": np.repeat(score, each),
-        })
-        out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return out.groupby("query_id", sort=False).head(k)
+        begins, ids_asked = np.cumsum(copies) - copies, queries["vec_id"].to_numpy()
+
+        def scored(some: slice) -> pd.DataFrame:
+            # One place more than asked for: the query itself may be among them.
+            r, c = np.nonzero(found[some] >= 0)
+            node = found[some][r, c]
+            score = np.einsum("nd,nd->n", vectors[node].astype(np.float64), wanted[some][r].astype(np.float64))
+            order = np.lexsort((-score, r))
+            r, node, score = r[order], node[order], score[order]
+            first = np.searchsorted(r, np.arange(len(wanted[some])))
+            near = np.arange(len(r)) - first[r] <= k
+            r, node, score = r[near], node[near], score[near]
+            each = np.minimum(copies[node], k + 1)
+            begin = np.repeat(begins[node], each)
+            nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            out = pd.DataFrame({
+                "query_id": np.repeat(ids_asked[some][r], each), "vec_id": ids[begin + nth], "score": np.repeat(score, each),
+            })
+            out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            return out.groupby("query_id", sort=False).head(k)
+
+        return pd.concat([scored(slice(i, i + SCORED_ROWS)) for i in range(0, len(wanted), SCORED_ROWS)], ignore_index=True)
 
     return search
 
