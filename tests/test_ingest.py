@@ -193,6 +193,16 @@ def test_expired_days_leave_the_store(spark, scratch_dir):
     assert sorted(r["value"] for r in ST.store_samples(df.filter("value = 0"), path).collect()) == [0.0, 2.0, 3.0]
 
 
+def test_samples_are_dealt_out_before_they_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(ST, "MAX_TASK_ROWS", 100)
+    rows = [("m", "{}", T0 + dt.timedelta(seconds=i), float(i), False) for i in range(1000)]
+    one = ST.one_per_series_ts(spark.createDataFrame(rows, SCHEMAS["samples"]).coalesce(1))
+    as_read = one._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1]
+    assert "Sort" not in as_read and "Aggregate" not in as_read
+    shares = one.groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == 10 and sum(r["count"] for r in shares) == 1000
+
+
 def test_export_fills_only_missing_labels(spark):
     df = spark.createDataFrame([("m", '{env="dev",job="x"}', T0, 1.0, False), ("m", '{job="y"}', T0, 1.0, True)],
                                SCHEMAS["samples"])

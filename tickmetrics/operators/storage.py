@@ -11,6 +11,7 @@ store no longer reads.  One writer at a time.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -25,6 +26,8 @@ US_PER_DAY = 86_400_000_000
 SAMPLE_COLUMNS = ["metric", "labels", "ts", "value", "stale"]
 STORED = "metric string, labels string, ts timestamp, value double, stale boolean, day date, batch string"
 BATCHES = "day date, batch string, state string"
+#: About the most and, where there are cores left, the fewest rows that one task sorts.
+MAX_TASK_ROWS, MIN_TASK_ROWS = 1 << 20, 1 << 14
 
 
 def utc_day(ts: Column) -> Column:
@@ -33,22 +36,40 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(((us - F.pmod(us, F.lit(US_PER_DAY))) / F.lit(US_PER_DAY)).cast("int"))
 
 
+def dealt_out(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, about ``count`` of them, divided by ``keys`` among so many tasks that each can sort its share.
+
+    Left to itself, Spark sorts or combines what a task has read from a file, and
+    sizes later tasks by compressed bytes.  Samples compress so well that either
+    can be many gigabytes in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    share = min(MAX_TASK_ROWS, max(MIN_TASK_ROWS, math.ceil(count / cores)))
+    return rows.repartition(max(1, math.ceil(count / share)), *keys)
+
+
 def one_per_series_ts(samples: DataFrame) -> DataFrame:
-    """One row per ``metric, labels, ts``: non-stale first, then the greatest
-    value with NaN lowest.  Labels must already be canonical."""
+    """One row per ``metric, labels, ts`` with its UTC ``day``: non-stale first, then
+    the greatest value with NaN lowest.  Labels must already be canonical."""
     rank = F.struct(
         (~F.col("stale")).alias("live"), (~F.isnan("value")).alias("num"),
         F.col("value").alias("v"), F.col("stale").alias("s"),
     )
-    return samples.groupBy("metric", "labels", "ts").agg(F.max(rank).alias("best")).select(
-        "metric", "labels", "ts", F.col("best.v").alias("value"), F.col("best.s").alias("stale"),
+    dealt = dealt_out(samples.select(*SAMPLE_COLUMNS), samples.count(), "metric", "labels", "ts")
+    # With the day in front, the rows come out in the order in which a store is written.
+    return dealt.groupBy(utc_day(F.col("ts")).alias("day"), "metric", "labels", "ts").agg(F.max(rank).alias("best")).select(
+        "metric", "labels", "ts", F.col("best.v").alias("value"), F.col("best.s").alias("stale"), "day",
     )
 
 
+def canonical_samples(samples: DataFrame) -> DataFrame:
+    """The columns of a sample, with canonical label text."""
+    return canonical_label_column(samples.select(*SAMPLE_COLUMNS), "labels", "labels")
+
+
 def normalise_samples(samples: DataFrame) -> DataFrame:
     """Canonical label text, one row per series and ts, with its UTC day."""
-    canon = canonical_label_column(samples.select(*SAMPLE_COLUMNS), "labels", "labels")
-    return one_per_series_ts(canon).withColumn("day", utc_day(F.col("ts")))
+    return one_per_series_ts(canonical_samples(samples))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -99,10 +120,11 @@ def store_samples(samples: DataFrame, table: str) -> DataFrame:
     the days present in the batch are read back and rewritten.
     """
     spark = samples.sparkSession
-    new = normalise_samples(samples)
+    new = canonical_samples(samples)
     if path_exists(spark, os.path.join(table, "batches")):
-        stored = read_store(spark, table).join(new.select("day").distinct(), "day", "left_semi")
-        new = one_per_series_ts(stored.drop("day").unionByName(new.drop("day"))).withColumn("day", utc_day(F.col("ts")))
+        days = new.select(utc_day(F.col("ts")).alias("day")).distinct()
+        new = read_store(spark, table).join(days, "day", "left_semi").select(*SAMPLE_COLUMNS).unionByName(new)
+    new = one_per_series_ts(new)
     batch = _next_batch(spark, table)
     # No shuffle by day (that would put a whole day in one task): each task
     # writes its own rows, sorted so it opens one file per day it holds.
