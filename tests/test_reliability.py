@@ -8,10 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tickmetrics.operators import reliability as R
+from tickmetrics.operators import reliability as R, storage
 from tickmetrics.operators.sequence import latest_before
 from tickmetrics.operators.storage import expire_days, read_store, store_samples
-from tickmetrics.operators.summaries import downsample
+from tickmetrics.operators.summaries import downsample, summarise
 from tests.conftest import same_rows
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -126,6 +126,15 @@ def test_latest_before(spark, chunk):
     assert sorted(map(str, want)) == sorted(str((r["k"], r["at"], r["id"], r["fact"] and r["fact"]["x"], r["last_fact_at"])) for r in got.collect())
 
 
+def test_samples_of_a_day_are_summarised_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_TASK_ROWS", 100)
+    rows = [("m", "{}", START + dt.timedelta(seconds=i), float(i)) for i in range(3000)]
+    samples = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    found = summarise(samples.coalesce(1), "10 seconds")
+    assert found.select(F.spark_partition_id()).distinct().count() > 20
+    assert found.agg(F.count("*"), F.sum("samples"), F.sum("growth")).first() == (300, 3000, 2700.0)
+
+
 def test_summaries_outlive_their_samples(spark, tmp_path):
     rng = random.Random(6)
     # A counter that is reset now and then, over three days, and a gauge with one sample a day.

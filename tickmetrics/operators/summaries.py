@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickmetrics.functions.timefns import floor_div, time_bucket, to_micros
 from tickmetrics.operators.sequence import ordered_neighbours
-from tickmetrics.operators.storage import US_PER_DAY, expired_days, read_store
+from tickmetrics.operators.storage import US_PER_DAY, dealt_out, expired_days, read_store
 from tickmetrics.operators.versioned import Change, Store
 
 SERIES = ["metric", "labels"]
@@ -29,7 +29,8 @@ def summarise(samples: DataFrame, width="5 minutes") -> DataFrame:
     """One row per series and bucket of ``samples(metric, labels, ts, value)``, one sample per ``ts``."""
     in_bucket = [*SERIES, "bucket"]
     w = Window.partitionBy(*in_bucket).orderBy("ts")
-    grown = samples.withColumn("bucket", time_bucket(width, "ts")).withColumn("growth", growth(F.lag("value").over(w), F.col("value")))
+    dealt = dealt_out(samples.withColumn("bucket", time_bucket(width, "ts")), samples.count(), *in_bucket)
+    grown = dealt.withColumn("growth", growth(F.lag("value").over(w), F.col("value")))
     return grown.groupBy(*in_bucket).agg(
         F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.sum("value").alias("sum_value"),
         F.min_by("value", "ts").alias("first_value"), F.max_by("value", "ts").alias("last_value"), F.sum("growth").alias("growth"),
