@@ -203,6 +203,22 @@ def test_samples_are_dealt_out_before_they_are_sorted(spark, monkeypatch):
     assert len(shares) == 10 and sum(r["count"] for r in shares) == 1000
 
 
+def _shares(spark, path) -> list[int]:
+    """Rows per file."""
+    return [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+
+
+def test_export_divides_a_day_among_tasks(spark, scratch_dir, monkeypatch):
+    from tickmetrics.plans import ingest
+    from tests.conftest import data_dir
+
+    monkeypatch.setattr(ST, "MAX_TASK_ROWS", 1000)
+    path = os.path.join(scratch_dir, "divided-export")
+    count = ingest.export_samples(spark, data_dir("sf0.01"), out=path).count()
+    shares = _shares(spark, path + "/export")
+    assert sum(shares) == count and max(shares) < 2000
+
+
 def test_export_fills_only_missing_labels(spark):
     df = spark.createDataFrame([("m", '{env="dev",job="x"}', T0, 1.0, False), ("m", '{job="y"}', T0, 1.0, True)],
                                SCHEMAS["samples"])
