@@ -208,6 +208,16 @@ def _shares(spark, path) -> list[int]:
     return [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
 
 
+def test_merge_divides_a_day_among_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ST, "MAX_TASK_ROWS", 50)
+    rows = [("m", "{}", T0 + dt.timedelta(seconds=i), float(i), False) for i in range(1000)]
+    path = os.path.join(scratch_dir, "divided-merge")
+    for part in (rows[:500], rows[400:]):
+        stored = ST.store_samples(spark.createDataFrame(part, SCHEMAS["samples"]).coalesce(1), path)
+    assert sorted(r["value"] for r in stored.collect()) == [float(i) for i in range(1000)]
+    assert max(_shares(spark, path + "/data")) < 100
+
+
 def test_export_divides_a_day_among_tasks(spark, scratch_dir, monkeypatch):
     from tickmetrics.plans import ingest
     from tests.conftest import data_dir
