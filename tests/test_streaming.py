@@ -49,3 +49,19 @@ def test_last_entry_waits_until_its_file_has_ended(spark, tmp_path):
     whole = first | {("/c/a/x.log", 2): ("begins and ends", 123456), ("/c/b/y.log", 1): ("alone", 123456)}
     assert run() == whole and run() == whole
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
+
+
+def test_log_state_has_no_more_parts_than_cores(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    raw = '{"log":"made up\\n","stream":"stdout","time":"2026-03-02T10:00:00Z"}'
+    spark.createDataFrame([("/c/a/x.log", 1, raw)], SCHEMAS["container_logs"]).write.parquet(f"{tmp_path}/in")
+    spark.conf.set(setting, 3 * cores)
+    try:
+        entries, quarantine = start_log_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert int(spark.conf.get(setting)) == 3 * cores
+        entries.awaitTermination()
+        quarantine.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    assert [op["numShufflePartitions"] for op in entries.lastProgress["stateOperators"]] == [cores]

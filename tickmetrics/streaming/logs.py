@@ -121,11 +121,19 @@ def start_log_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: s
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
 
-    entries = trig(
-        entry_stream(read_log_stream(spark, landing, max_bytes), host).writeStream.format("parquet")
-        .outputMode("append").partitionBy("day")
-        .option("path", sink + "/entries").option("checkpointLocation", checkpoint + "/entries")
-    ).start()
+    # Every batch opens and saves each part of the state, also those without new lines, so
+    # there are no more parts than cores.  A query takes the number when it is first started.
+    setting = "spark.sql.shuffle.partitions"
+    parts = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(parts), spark.sparkContext.defaultParallelism))
+    try:
+        entries = trig(
+            entry_stream(read_log_stream(spark, landing, max_bytes), host).writeStream.format("parquet")
+            .outputMode("append").partitionBy("day")
+            .option("path", sink + "/entries").option("checkpointLocation", checkpoint + "/entries")
+        ).start()
+    finally:
+        spark.conf.set(setting, parts)
     quarantine = trig(
         quarantine_stream(read_log_stream(spark, landing, max_bytes)).writeStream.format("parquet")
         .outputMode("append")
