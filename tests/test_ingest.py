@@ -218,15 +218,14 @@ def test_merge_divides_a_day_among_tasks(spark, scratch_dir, monkeypatch):
     assert max(_shares(spark, path + "/data")) < 100
 
 
-def test_export_divides_a_day_among_tasks(spark, scratch_dir, monkeypatch):
+def test_export_divides_a_day_among_tasks(spark, tmp_path, monkeypatch):
     from tickmetrics.plans import ingest
-    from tests.conftest import data_dir
 
-    monkeypatch.setattr(ST, "MAX_TASK_ROWS", 1000)
-    path = os.path.join(scratch_dir, "divided-export")
-    count = ingest.export_samples(spark, data_dir("sf0.01"), out=path).count()
-    shares = _shares(spark, path + "/export")
-    assert sum(shares) == count and max(shares) < 2000
+    monkeypatch.setattr(ST, "MAX_TASK_ROWS", 50)
+    rows = [("m", "{}", T0 + dt.timedelta(seconds=i), float(i), False) for i in range(1000)]
+    spark.createDataFrame(rows, SCHEMAS["samples"]).coalesce(1).write.parquet(f"{tmp_path}/samples.parquet")
+    assert ingest.export_samples(spark, str(tmp_path), out=f"{tmp_path}/out").count() == 1000
+    assert max(_shares(spark, f"{tmp_path}/out/export")) < 100
 
 
 def test_export_fills_only_missing_labels(spark):
