@@ -218,6 +218,14 @@ def test_merge_divides_a_day_among_tasks(spark, scratch_dir, monkeypatch):
     assert max(_shares(spark, path + "/data")) < 100
 
 
+def test_large_merge_is_not_sorted_before_it_is_divided(spark, monkeypatch):
+    monkeypatch.setattr(ST, "MAX_TASK_ROWS", 2)
+    rows = [("m", "{}", T0 + dt.timedelta(seconds=i), float(i), False) for i in range(1000)]
+    one = ST.one_per_series_ts(spark.createDataFrame(rows, SCHEMAS["samples"]).coalesce(1))
+    assert one.rdd.getNumPartitions() == 200  # with more, the shuffle holds all rows of a task in memory
+    assert sorted(r["value"] for r in one.collect()) == [float(i) for i in range(1000)]
+
+
 def test_export_divides_a_day_among_tasks(spark, tmp_path, monkeypatch):
     from tickmetrics.plans import ingest
 

@@ -28,6 +28,8 @@ STORED = "metric string, labels string, ts timestamp, value double, stale boolea
 BATCHES = "day date, batch string, state string"
 #: About the most and, where there are cores left, the fewest rows that one task sorts.
 MAX_TASK_ROWS, MIN_TASK_ROWS = 1 << 20, 1 << 14
+#: Up to so many shares, Spark writes each row to its share at once; for more, it first sorts in memory all that a task has read.
+UNSORTED_SHARES = 200
 
 
 def utc_day(ts: Column) -> Column:
@@ -41,11 +43,13 @@ def dealt_out(rows: DataFrame, count: int, *keys: str) -> DataFrame:
 
     Left to itself, Spark sorts or combines what a task has read from a file, and
     sizes later tasks by compressed bytes.  Samples compress so well that either
-    can be many gigabytes in memory.
+    can be many gigabytes in memory.  Beyond :data:`UNSORTED_SHARES`, or one for
+    each core, the shares grow and not their number.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     share = min(MAX_TASK_ROWS, max(MIN_TASK_ROWS, math.ceil(count / cores)))
-    return rows.repartition(max(1, math.ceil(count / share)), *keys)
+    shares = min(math.ceil(count / share), max(UNSORTED_SHARES, cores))
+    return rows.repartition(max(1, shares), *keys)
 
 
 def one_per_series_ts(samples: DataFrame) -> DataFrame:
