@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,27 @@ def test_sudden_changes(spark):
             ]
     ok, why = same_rows([tuple(r) for r in R.sudden_changes(df).collect()], want)
     assert want and ok, why
+
+
+def test_sudden_changes_of_odd_samples(spark):
+    values = [("m", '{a="b"}', 60 * i, float(i)) for i in range(9)]
+    # Of two values at one time the greater counts; without a value there is no speed, and without a name no series.
+    odd = [("m", '{a="b"}', 480, 500.0), ("m", '{a="b"}', 540, None), ("m", '{a="b"}', None, 1.0)]
+    unnamed = [(metric, labels, t, 9 * v) for metric, labels in ((None, "{}"), ("m", None)) for *_, t, v in values + odd[:1]]
+    rows = [(metric, labels, t if t is None else at(t), v) for metric, labels, t, v in values + odd + unnamed]
+    schema = "metric string, labels string, ts timestamp, value double"
+    found = R.sudden_changes(spark.createDataFrame(rows, schema)).collect()
+    ok, why = same_rows([tuple(r) for r in found], [("m", '{a="b"}', at(480).replace(tzinfo=None), 493 / 60, 1 / 60, None)])
+    assert ok, why
+    assert R.sudden_changes(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_sudden_changes_keep_label_texts_apart_from_speeds(spark):
+    rows = [("m", f'{{s="{s}"}}', at(60 * i), float(i * i)) for s in range(3) for i in range(9)]
+    df = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    plan = R.sudden_changes(df)._jdf.queryExecution().sparkPlan().toString()
+    read = re.findall("ReadSchema: struct<(.*?)>", plan)
+    assert any("speed:" in columns for columns in read)
+    assert not any("speed:" in columns and "labels:" in columns for columns in read)
+    # No table of speeds is sent whole to every task.
+    assert "ShuffledHashJoin [series" in plan

metric_anomalies: a digest stands for the label texts while speeds are sorted

Symptom: With many samples, tasks spilled to disk, because each row they sorted carried its metric and label text, the latter twice.
Evidence: Over 9.2 million samples on local[6] with a 2500 MB heap, 13455 MB were spilled from memory (1043 MB on disk) and one task held up to 2529 MB; stored speeds, small on disk, were also broadcast.
Fix: The cleaned samples are stored once, divided among tasks by number of rows, and keyed by a 16-byte digest of metric and labels; the texts are joined to the changes found. Speeds are no longer taken for a table to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1607 -> 1072 s, shuffle 7.25 -> 4.34 GB, spill 0.22 -> 0.00 GB, read 1.10 -> 1.67 GB, longest task 52 -> 10 s, peak JVM execution memory of a task 1664 -> 522 MB; at 6 GB of input CPU 10041 -> 4578 s, shuffle 46.06 -> 32.31 GB, spill 4.39 -> 0.00 GB, read 6.55 -> 11.41 GB, longest task 148 -> 17 s, peak JVM execution memory of a task 3126 -> 1314 MB; with hot keys, at 1 GB of input CPU 2039 -> 999 s, shuffle 7.25 -> 4.34 GB, spill 0.20 -> 0.00 GB, read 1.10 -> 1.67 GB, longest task 72 -> 11 s, peak JVM execution memory of a task 1664 -> 522 MB.

@@ -13,6 +13,7 @@ from tickmetrics.functions.timefns import floor_div, time_bucket
 from tickmetrics.operators.ranks import exact_quantiles, values_at
 from tickmetrics.operators.sequence import count_before, ordered_neighbours, time_chunk
 from tickmetrics.operators.series import SERIES_CHUNK_US
+from tickmetrics.operators.storage import dealt_out
 from tickmetrics.session import stored
 
 CHUNK_US = 600_000_000
@@ -121,18 +122,26 @@ def sudden_changes(samples: DataFrame, width="1 minute", threshold: float = 10)
     number of values the greater middle one counts.
     """
     keys = ["metric", "labels"]
-    last = samples.groupBy(*keys, time_bucket(width, "ts").alias("bucket")).agg(F.max(F.struct("ts", "value")).alias("last")).select(*keys, "bucket", "last.*")
+    samples = stored(samples.select(*keys, "ts", "value").dropna(subset=keys), "samples")
+    # Label texts take most of a row's memory but compress to almost nothing, so tasks sized by
+    # compressed bytes would hold far too much.  A digest stands for them until the end.
+    digest = F.unhex(F.md5(F.concat_ws("\n", *keys))).alias("series")
+    rows = dealt_out(samples.select(digest, time_bucket(width, "ts").alias("bucket"), "ts", "value"), samples.count(), "series", "bucket")
+    last = rows.groupBy("series", "bucket").agg(F.max(F.struct("ts", "value")).alias("last")).select("series", "bucket", "last.*")
     day = floor_div(F.unix_micros("bucket"), 86_400_000_000)
     speed = (F.col("value") - F.col("prev_value")) / ((F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6)
-    speeds = ordered_neighbours(last, keys, ["bucket"], day, prev=["ts", "value"]).filter("prev_ts is not null").select(
-        *keys, F.concat(*keys).alias("series"), "bucket", speed.alias("speed")
+    speeds = ordered_neighbours(last, ["series"], ["bucket"], day, prev=["ts", "value"]).filter("prev_ts is not null").select(
+        "series", "bucket", speed.alias("speed")
     ).filter(~F.isnan("speed") & (F.abs("speed") < float("inf")))
     speeds = stored(speeds, "speeds")
     middle = {"middle": lambda size: F.floor(size / 2)}
     usual = values_at(speeds, "series", "speed", middle).select("series", F.col("middle").alias("usual_speed"))
-    apart = speeds.join(usual, "series").withColumn("deviation", F.abs(F.col("speed") - F.col("usual_speed")))
+    # Speeds repeat and so make small files, by which Spark would take them for a table to broadcast.
+    apart = speeds.join(usual.hint("shuffle_hash"), "series").withColumn("deviation", F.abs(F.col("speed") - F.col("usual_speed")))
     spread = values_at(apart, "series", "deviation", middle).select("series", F.col("middle").alias("spread"))
-    found = apart.join(spread, "series").filter(
+    found = apart.join(spread.hint("shuffle_hash"), "series").filter(
         (F.col("deviation") > threshold * F.col("spread")) & (F.col("deviation") > F.abs("usual_speed") / 10)
     )
-    return found.select(*keys, "bucket", "speed", "usual_speed", F.try_divide("deviation", "spread").alias("score"))
+    return found.join(samples.select(*keys).distinct().select(*keys, digest), "series").select(
+        *keys, "bucket", "speed", "usual_speed", F.try_divide("deviation", "spread").alias("score")
+    )
