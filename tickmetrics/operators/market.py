book_changes: the book is divided once, by ranges of the result's key

Symptom: The job shuffled about thirty times the size of the order book that it reads.
Evidence: Levels passed through windows that need a summary row per level and hour, yet most levels occur once in an hour, so the summaries were almost as large as the book. Both halves of the result repeated those windows, and the result was shuffled again to be sorted.
Fix: Each row counts as the quantity at its own snapshot and as the quantity before at the symbol's next one. Rows are divided by ranges of the result's key, sorted once and summed in place, among tasks by number of rows.
Effect: at 1 GB of input CPU 1069 -> 389 s, shuffle 4.12 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.14 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 169 MB; at 6 GB of input CPU 5321 -> 1403 s, shuffle 23.58 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 0.83 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 570 -> 440 MB; with hot keys, at 1 GB of input CPU 1202 -> 383 s, shuffle 4.12 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.14 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 169 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickmetrics.functions.timefns import time_bucket
 from tickmetrics.operators.ranks import exact_quantiles
 from tickmetrics.operators.sequence import ordered_neighbours, time_chunk
+from tickmetrics.operators.storage import shares
 from tickmetrics.session import stored
 
 SIDE_BUY = "buy"
@@ -415,42 +416,36 @@ def book_changes(book: DataFrame) -> DataFrame:
     """Snapshot times where a level's summed quantity changed, with the change.
 
     Levels are summed per snapshot; a level missing from a snapshot counts as
-    0 there.  So a level changes only (a) at a snapshot where it is present,
-    from its quantity at the symbol's previous snapshot (its previous present
-    quantity if that was the previous snapshot, else 0), or (b) at the
-    snapshot right after one where it was present, when it is missing there
-    (it falls to 0).  Each snapshot row gets its symbol's previous and next
-    snapshot times, then each level's previous and next present rows, from
-    windows split by hour (see :mod:`tickmetrics.operators.sequence`).
+    0 there.  So every row of the book counts twice: as the quantity at its own
+    snapshot, and as the quantity before at the symbol's next one.  Rows are
+    divided by ranges of the result's key and sorted by it, and both sums are taken from
+    neighbouring rows, so that sorting the result takes no further shuffle or memory.
     """
-    zero = F.lit(0).cast("decimal(28,8)")
-    lv = stored(book.groupBy("symbol", "timestamp", "side", "price_level").agg(
-        F.coalesce(F.sum("quantity"), zero).alias("quantity")
-    ), "levels")
     hour = time_chunk(F.col("timestamp"), FLOW_CHUNK_US)
-    snaps = ordered_neighbours(
-        lv.select("symbol", "timestamp").distinct(), ["symbol"], ["timestamp"], hour,
-        prev=["timestamp"], next_=["timestamp"],
-    ).select("symbol", "timestamp", F.col("prev_timestamp").alias("snap_prev"), F.col("next_timestamp").alias("snap_next"))
-    levels = ordered_neighbours(
-        lv.join(snaps, ["symbol", "timestamp"]), ["symbol", "side", "price_level"], ["timestamp"], hour,
-        prev=["timestamp", "quantity"], next_=["timestamp"],
-    )
-    was = F.when(F.col("prev_timestamp") == F.col("snap_prev"), F.col("prev_quantity")).otherwise(zero)
-    present = levels.filter(F.col("snap_prev").isNotNull()).select(
-        "symbol", "side", "price_level", "timestamp", was.alias("prev_quantity"), "quantity",
-    )
-    vanished = levels.filter(
-        F.col("snap_next").isNotNull()
-        & (F.col("next_timestamp").isNull() | (F.col("next_timestamp") != F.col("snap_next")))
-    ).select(
-        "symbol", "side", "price_level", F.col("snap_next").alias("timestamp"),
-        F.col("quantity").alias("prev_quantity"), zero.alias("quantity"),
-    )
-    out = present.unionByName(vanished)
-    return out.filter(F.col("quantity") != F.col("prev_quantity")).select(
-        "symbol", "side", "price_level", "timestamp", "prev_quantity", "quantity",
-        (F.col("quantity") - F.col("prev_quantity")).alias("change"),
+    snaps = stored(ordered_neighbours(
+        book.select("symbol", "timestamp").distinct(), ["symbol"], ["timestamp"], hour, prev=["timestamp"], next_=["timestamp"],
+    ), "snapshots")
+    # Levels without a side or price are followed within an hour only.
+    unnamed = F.when(F.col("side").isNull() | F.col("price_level").isNull(), hour).alias("unnamed")
+    counted = book.join(snaps, ["symbol", "timestamp"]).select(
+        "symbol", "side", "price_level", "quantity", unnamed, F.explode(F.array(
+            F.struct(F.when(F.col("prev_timestamp").isNotNull(), F.col("timestamp")).alias("timestamp"), F.lit(False).alias("before")),
+            F.struct(F.col("next_timestamp").alias("timestamp"), F.lit(True).alias("before")),
+        )).alias("at"),
+    ).select("symbol", "side", "price_level", "quantity", "unnamed", "at.*").filter("timestamp is not null")
+    level = ["symbol", "side", "price_level", "timestamp"]
+
+    same = Window.partitionBy(*level, "unnamed").orderBy("before")
+
+    def total(of: Column) -> Column:
+        every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.coalesce(F.sum(F.when(of, F.col("quantity"))).over(every), F.lit(0).cast("decimal(28,8)"))
+
+    sums = counted.repartitionByRange(shares(book.sparkSession, 2 * book.count()), *level).select(
+        *level, total(F.col("before")).alias("prev_quantity"), total(~F.col("before")).alias("quantity"), F.row_number().over(same).alias("place"),
+    ).filter("place = 1")
+    return sums.filter(F.col("quantity") != F.col("prev_quantity")).select(
+        *level, "prev_quantity", "quantity", (F.col("quantity") - F.col("prev_quantity")).alias("change"),
     )
 
 

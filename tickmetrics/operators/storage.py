@@ -38,18 +38,22 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(((us - F.pmod(us, F.lit(US_PER_DAY))) / F.lit(US_PER_DAY)).cast("int"))
 
 
-def dealt_out(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """``rows``, about ``count`` of them, divided by ``keys`` among so many tasks that each can sort its share.
+def shares(spark: SparkSession, count: int) -> int:
+    """Among how many tasks to divide ``count`` rows so that each can sort its share.
 
     Left to itself, Spark sorts or combines what a task has read from a file, and
     sizes later tasks by compressed bytes.  Samples compress so well that either
     can be many gigabytes in memory.  Beyond :data:`UNSORTED_SHARES`, or one for
     each core, the shares grow and not their number.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     share = min(MAX_TASK_ROWS, max(MIN_TASK_ROWS, math.ceil(count / cores)))
-    shares = min(math.ceil(count / share), max(UNSORTED_SHARES, cores))
-    return rows.repartition(max(1, shares), *keys)
+    return max(1, min(math.ceil(count / share), max(UNSORTED_SHARES, cores)))
+
+
+def dealt_out(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, about ``count`` of them, divided by ``keys`` among as many tasks as :func:`shares` says."""
+    return rows.repartition(shares(rows.sparkSession, count), *keys)
 
 
 def one_per_series_ts(samples: DataFrame) -> DataFrame:
