@@ -59,3 +59,27 @@ def test_published_datasets_replace_earlier_ones(spark, tmp_path):
     want = datasets.market_datasets(spark, data_dir("sf0.001"))
     assert counts == {name: df.count() for name, df in want.items()}
     assert spark.table("ohlcv_1m").count() == counts["ohlcv_1m"]
+
+
+def test_delivered_rows_are_read_once(spark, tmp_path):
+    path, read = str(tmp_path / "store"), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    tables = {name: read_table(spark, data_dir("sf0.001"), name) for name in datasets.MARKET_TABLES}
+    rows = sum(df.count() for df in tables.values())
+    for n in (1, 2):
+        datasets.refresh_datasets(spark, path, str(n), {name: df.filter(counted(df.columns[0])) for name, df in tables.items()})
+        assert read.value == n * rows
+
+
+def test_rows_without_a_time_are_stored(spark, tmp_path):
+    path = str(tmp_path / "store")
+    tables = {name: read_table(spark, data_dir("sf0.001"), name).limit(0) for name in datasets.MARKET_TABLES}
+    latencies = read_table(spark, data_dir("sf0.001"), "pipeline_metrics").limit(3).withColumn("timestamp", F.lit(None).cast("timestamp"))
+    for n in (1, 2):
+        datasets.refresh_datasets(spark, path, str(n), tables | {"pipeline_metrics": latencies})
+        assert datasets.open_datasets(spark, path)["latency_metrics"].filter("timestamp is null").count() == 3 * n

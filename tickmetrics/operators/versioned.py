@@ -69,15 +69,19 @@ class Change:
         """What the store holds of ``parts`` before this change."""
         return self.store.read(table, self.before.get(table, {}), parts)
 
-    def write(self, table: str, rows: DataFrame, part: Column, parts: list[int]) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, part: Column, parts: list[int] | None = None) -> DataFrame:
         """Store ``rows`` as the whole content of ``parts``, in each of which some fall; returns them as stored.
 
+        Without ``parts``, they are those that the rows fall in, told by the names of the files written.
         Rows of a part come together in few files, but a large part is divided among tasks.
         """
         path = os.path.join(self.store.path, "data", table, self.folder)
         rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        written = self.store.spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("part", T.LongType())])).parquet(path).drop("part")
+        if parts is None:
+            parts = sorted({int(file.split("/part=")[-1].split("/")[0]) for file in written.inputFiles()})
         self.parts[table] = parts
-        return self.store.spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("part", T.LongType())])).parquet(path).drop("part")
+        return written
 
     def commit(self) -> None:
         rows = [(self.name, self.version, table, part, self.folder) for table, parts in self.parts.items() for part in parts]

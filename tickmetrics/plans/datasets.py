@@ -15,7 +15,7 @@ from tickmetrics.operators import market as M
 from tickmetrics.operators.storage import utc_day
 from tickmetrics.operators.versioned import Change, Store
 from tickmetrics.plans import market as plans
-from tickmetrics.session import cut_lineage, new_subdir, shared_dir
+from tickmetrics.session import cut_lineage, new_subdir, shared_dir, stored
 from tickmetrics.sources.tables import SCHEMAS, distinct_rows, read_table
 
 # Per market table: time column, identity columns (None = whole row, [] =
@@ -101,9 +101,13 @@ def _store_datasets(change: Change, tables: dict[str, DataFrame]) -> None:
     """Bring the hours up to date into which rows of the four market ``tables`` fall, in all datasets that come from them.
 
     Candles and order counts are made anew from the stored rows of those hours.
-    Depth is a sum, to which that of the new rows is added.
+    Depth is a sum, to which that of the new rows is added.  The new rows, which may be
+    costly to make, are read once.
     """
     def merge(name: str, new: DataFrame, ts: str, settle: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[int]]:
+        if not change.before.get(name):
+            return change.write(name, settle(new), _hour(ts)), change.parts[name]
+        new = stored(new, f"new-{name}")
         hours = [r["hour"] for r in new.select(_hour(ts).alias("hour")).distinct().collect()]
         old = change.earlier(name, hours)
         return change.write(name, settle(new if old is None else old.unionByName(new)), _hour(ts), hours), hours
